@@ -14,9 +14,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space (spaces, tabs, CR/LF), unlike trim() which only strips spaces."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def normalize_identifier(c) -> Column:

@@ -16,17 +16,18 @@ def parse_reading_time(c) -> Column:
 
     Outer white space is removed first. Text that is not a real calendar time
     (junk, hour 24, second 60, February 30) gives NULL instead of failing, so one
-    bad cell never stops a job. Built from make_timestamp_ntz, so the result does
-    not depend on the session time zone.
+    bad cell never stops a job. The shape is checked with one regular expression and
+    the fields are then cut at fixed positions; make_timestamp_ntz makes the result
+    independent of the session time zone.
     """
     t = strip_ws(F.col(c) if isinstance(c, str) else c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, READING_TIME_PATTERN, i).cast("int")
+    def part(start: int, length: int) -> Column:
+        return F.substring(t, start, length).cast("int")
 
     return F.when(
-        t.rlike(READING_TIME_PATTERN) & (part(6) < 60),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
+        t.rlike(READING_TIME_PATTERN) & (part(18, 2) < 60),
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)),
     )
 
 
