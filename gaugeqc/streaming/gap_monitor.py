@@ -27,6 +27,7 @@ GAP_TYPES = (
     ("gap_end", "timestamp_ntz"),
     ("gap_minutes", "double"),
 )
+GAPS_SCHEMA = ", ".join(f"{c} {t}" for c, t in GAP_TYPES) + f", {END_MONTH} date"
 
 
 def _dates(months: list) -> list:
@@ -72,7 +73,7 @@ def process_readings_batch(
         .select(*GAP_COLUMNS, end_month.alias(END_MONTH))
     )
     if table_exists(spark, gaps_path):
-        stored = spark.read.parquet(gaps_path)
+        stored = spark.read.schema(GAPS_SCHEMA).parquet(gaps_path)
         stale = stored.where(
             F.trunc("gap_start", "month").isin(_dates(months)) | in_months(END_MONTH, months)
         )
@@ -93,7 +94,7 @@ def process_readings_batch(
 
 def read_gaps(spark, gaps_path: str) -> DataFrame:
     """The current gaps (marker rows of emptied months left out)."""
-    return spark.read.parquet(gaps_path).where(F.col("station_id").isNotNull()).select(*GAP_COLUMNS)
+    return spark.read.schema(GAPS_SCHEMA).parquet(gaps_path).where(F.col("station_id").isNotNull()).select(*GAP_COLUMNS)
 
 
 def start_gap_monitor(
