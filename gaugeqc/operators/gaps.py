@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gaugeqc.config import DEFAULT_POLICY, GapPolicy
 from gaugeqc.functions import hours_from_tenths, minutes_tenths, round_ratio, round_tenths, seconds_between
+from gaugeqc.operators.joins import attach_totals
+from gaugeqc.operators.profile import rank_rows
 from gaugeqc.operators.sequence import with_previous
 
 GAP_COLUMNS = ("station_id", "station_name", "gap_start", "gap_end", "gap_minutes")
@@ -99,8 +101,7 @@ def gap_scorecard(clean: DataFrame, policy: GapPolicy = DEFAULT_POLICY) -> DataF
 
 def worst_gap_ranking(scorecard: DataFrame) -> DataFrame:
     """Scorecard rows ranked by total missing minutes, worst first; ties by id and name."""
-    w = Window.orderBy(F.col("total_missing_minutes").desc(), "station_id", "station_name")
-    return scorecard.select(F.row_number().over(w).cast("int").alias("rank"), *scorecard.columns)
+    return rank_rows(scorecard, F.col("total_missing_minutes").desc(), "station_id", "station_name")
 
 
 def longest_gaps(gaps: DataFrame, k: int = 15) -> DataFrame:
@@ -116,13 +117,13 @@ def longest_gaps(gaps: DataFrame, k: int = 15) -> DataFrame:
 def gap_distribution(gaps: DataFrame) -> DataFrame:
     """Each class's count and minutes with its share of all gaps and of all missing time."""
     per = gaps.groupBy("gap_class").agg(F.count(F.lit(1)).alias("num_gaps"), F.sum("_tenths").alias("_t"))
-    everything = Window.partitionBy()
-    return per.select(
+    totals = per.agg(F.sum("num_gaps").alias("_all_gaps"), F.sum("_t").alias("_all_t"))
+    return attach_totals(per, totals).select(
         "gap_class",
         "num_gaps",
-        round_ratio("num_gaps", F.sum("num_gaps").over(everything), 1, scale=100).alias("pct_of_gaps"),
+        round_ratio("num_gaps", "_all_gaps", 1, scale=100).alias("pct_of_gaps"),
         round_tenths("_t", 1).alias("total_minutes"),
-        round_ratio("_t", F.sum("_t").over(everything), 1, scale=100).alias("pct_of_minutes"),
+        round_ratio("_t", "_all_t", 1, scale=100).alias("pct_of_minutes"),
     )
 
 

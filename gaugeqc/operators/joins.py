@@ -14,10 +14,8 @@ def join_dimension(big: DataFrame, small: DataFrame, on, how: str = "left", limi
 
     The small side (station maps, rule tables) usually has a row per station. Its
     row count is checked with one cheap action; beyond the limit the join falls back
-    to a shuffle join, where adaptive execution splits skewed partitions. The small
-    side is persisted so the count and the join share one computation.
+    to a shuffle join, where adaptive execution splits skewed partitions.
     """
-    small = small.persist()
     if small.limit(limit + 1).count() <= limit:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gaugeqc.config import DEFAULT_POLICY, METRICS, GapPolicy
 from gaugeqc.functions import is_blank, round_ratio, seconds_between
 from gaugeqc.operators.joins import attach_totals
+from gaugeqc.session import checkpoint_dir
 
 BLANK_NAMES = {
     "stage_ft": "blank_stage",
@@ -89,9 +90,27 @@ def dedup_audit(landed: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 def rank_rows(df: DataFrame, *order) -> DataFrame:
-    """Number rows 1, 2, ... in the given total order; one row per station, so small."""
-    w = Window.orderBy(*order)
-    return df.select(F.row_number().over(w).cast("int").alias("rank"), *df.columns)
+    """Number rows 1, 2, ... in the given total order, without funnelling them into one task.
+
+    The rows are range-partitioned and sorted (orderBy), then checkpointed so the
+    partitioning is fixed. Inside a partition, monotonically_increasing_id counts rows
+    consecutively; each partition is offset by the row counts of the partitions
+    before it, taken from a table with one row per partition.
+    """
+    checkpoint_dir(df.sparkSession)
+    ordered = df.orderBy(*order).checkpoint()
+    ids = ordered.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+    counts = ids.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_pid",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    # One row per partition of the ordered data: a proven bound for the broadcast.
+    ranked = ids.join(F.broadcast(offsets), "_pid")
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return ranked.select((F.col("_offset") + local + 1).cast("int").alias("rank"), *df.columns)
 
 
 def worst_completeness_ranking(comp: DataFrame) -> DataFrame:

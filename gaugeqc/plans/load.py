@@ -13,6 +13,7 @@ from gaugeqc.operators.clean import clean_readings
 from gaugeqc.session import join_path, scratch_path
 from gaugeqc.sources.sinks import write_table
 from gaugeqc.sources.tables import read_table
+from gaugeqc.streaming.merge import MONTH, read_clean_table, with_month
 
 
 def stamp_load(landed: DataFrame, loaded_at: dt.datetime) -> DataFrame:
@@ -32,15 +33,27 @@ def load_readings(
     Writes `<out_dir>/readings` (the clean table, replaced on every run so reruns never
     accumulate rows) and `<out_dir>/manifest` (one row per export file). When no
     '*.csv' file is present the job fails before anything is replaced.
+
+    The table is partitioned by month of reading time and sorted by station and time
+    inside each file, the layout the incremental merge and the streaming load keep
+    up: month filters prune whole folders, station filters skip row groups.
     """
     csv = I.csv_files_only(lines)
     if csv.isEmpty():
         raise ValueError("no *.csv export lines to load; the existing table is left unchanged")
     when = loaded_at or dt.datetime.now(dt.timezone.utc)
     landed = stamp_load(I.ingest_exports(csv, repairs), when)
-    clean = clean_readings(landed, rules).select(*CLEAN_COLUMNS)
+    clean = with_month(clean_readings(landed, rules).select(*CLEAN_COLUMNS))
     write_table(I.load_manifest(csv, repairs), join_path(out_dir, "manifest"))
-    return write_table(clean, join_path(out_dir, "readings"))
+    table = join_path(out_dir, "readings")
+    (
+        clean.repartition(MONTH, "station_id")
+        .sortWithinPartitions("station_id", "ts")
+        .write.mode("overwrite")
+        .partitionBy(MONTH)
+        .parquet(table)
+    )
+    return read_clean_table(csv.sparkSession, table)
 
 
 def load_readings_job(spark: SparkSession, folder: str) -> DataFrame:

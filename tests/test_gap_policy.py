@@ -114,3 +114,14 @@ def test_sequences_cross_day_boundaries(spark):
     assert all(r["prev_ts"] == times[i - 1] for i, r in enumerate(iv) if i)
     gaps = G.detect_gaps(df).collect()
     assert len(gaps) == 1 and gaps[0]["gap_minutes"] == 24 * 60 + 10
+
+
+def test_rank_rows_is_exact_across_partitions(spark):
+    from gaugeqc.operators.profile import rank_rows
+
+    df = spark.range(0, 5000).select(((F.col("id") * 7919) % 5003).alias("k"), F.col("id")).repartition(9)
+    ranked = rank_rows(df, F.col("k").desc(), "id").collect()
+    got = sorted((r["rank"], r["k"], r["id"]) for r in ranked)
+    want = [(i + 1, k, j) for i, (k, j) in enumerate(sorted(((r["k"], r["id"]) for r in df.collect()),
+                                                         key=lambda x: (-x[0], x[1])))]
+    assert got == want
