@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeqc.config import CLEAN_COLUMNS, METRICS
@@ -76,18 +76,14 @@ def dedup_keep_first(df: DataFrame) -> DataFrame:
     The row kept is the first loaded: lowest source_file (code-point order), then
     lowest line_no, then earliest loaded_at; rows still tied are identical copies.
 
-    Written as a min() aggregation over a struct that leads with the order keys, so
-    the choice is made partially on the map side: a key landed thousands of times
-    (a re-delivered history, a hot gauge) is reduced before the shuffle instead of
-    being sorted as one oversized window group.
+    Written as `row_number() == 1` over the key, which Spark plans with a partial
+    WindowGroupLimit before the shuffle: each map task forwards at most one row per
+    key, so a key landed thousands of times (a re-delivered history, a hot gauge)
+    is reduced map-side instead of arriving whole in one window group.
     """
-    payload = [c for c in df.columns if c not in ("source_file", "line_no", "loaded_at")]
-    grouped = df.groupBy(
-        "station_id",
-        "ts",
-        F.when(F.col("ts").isNull(), F.col("timestamp")).alias("_tkey"),
-    ).agg(F.min(F.struct("source_file", "line_no", "loaded_at", *payload)).alias("_row"))
-    return grouped.select(*[F.col(f"_row.{c}").alias(c) for c in df.columns])
+    tkey = F.when(F.col("ts").isNull(), F.col("timestamp"))
+    w = Window.partitionBy("station_id", "ts", tkey).orderBy("source_file", "line_no", "loaded_at")
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def clean_readings(readings: DataFrame, rules: DataFrame) -> DataFrame:

@@ -46,22 +46,30 @@ def alias_candidates(readings: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, src: str = "station_a", dst: str = "station_b", max_iter: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "station_a", dst: str = "station_b") -> DataFrame:
     """Label every node of an undirected graph with the smallest node id of its component.
 
-    Min-label propagation with DataFrame joins, one round per step of the longest
-    chain; each round's labels are checkpointed to the shared folder so lineage stays
-    short. Returns node, group_id, group_size.
+    Each round takes the smallest label among a node's neighbours, then jumps each
+    label to its own label's label (pointer jumping), so a chain of any length
+    collapses in a logarithmic number of rounds. Labels only ever decrease, so the
+    loop ends when a round changes nothing. Each round is checkpointed to the shared
+    folder to keep lineage short. Returns node, group_id, group_size.
     """
     checkpoint_dir(edges.sparkSession)
     und = edges.select(F.col(src).alias("node"), F.col(dst).alias("nbr")).unionByName(
         edges.select(F.col(dst).alias("node"), F.col(src).alias("nbr"))
     ).distinct().checkpoint()
     labels = und.groupBy("node").agg(F.least(F.min("nbr"), F.first("node")).alias("label")).checkpoint()
-    for _ in range(max_iter):
+    while True:
         offered = labels.select(F.col("node").alias("nbr"), F.col("label"))
         proposed = und.join(offered, "nbr").select("node", "label")
-        nxt = proposed.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        spread = proposed.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
+        targets = spread.select(F.col("node").alias("label"), F.col("label").alias("_jump"))
+        nxt = (
+            spread.join(targets, "label", "left")
+            .select("node", F.least(F.col("label"), F.coalesce("_jump", "label")).alias("label"))
+            .checkpoint()
+        )
         changed = nxt.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old"))
         labels = nxt
         if changed.isEmpty():

@@ -54,15 +54,17 @@ def clean_line(c="line") -> Column:
 
 
 def _unquote(f: Column) -> Column:
-    inner = F.regexp_extract(f, r'(?s)^"(.*)"$', 1)
-    return F.when(f.rlike(r'(?s)^".*"$'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+    """A field wrapped in double quotes loses them, and each doubled quote inside becomes one."""
+    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
+    inner = F.substring(f, F.lit(2), F.length(f) - 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
 
 def record_fields(line: Column) -> Column:
     """Quote-aware fields of a record line, unquoted."""
-    quoted = F.split(line, _COMMA_OUTSIDE_QUOTES, -1)
-    raw = F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
-    return F.transform(raw, _unquote)
+    has_quotes = line.contains('"')
+    quoted = F.transform(F.split(line, _COMMA_OUTSIDE_QUOTES, -1), _unquote)
+    return F.when(has_quotes, quoted).otherwise(F.split(line, ",", -1))
 
 
 def export_catalog(lines: DataFrame) -> DataFrame:

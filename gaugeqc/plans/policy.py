@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeqc.config import DEFAULT_POLICY, GapPolicy
@@ -21,12 +23,21 @@ def apply_gap_policy(clean: DataFrame, out_dir: str, policy: GapPolicy = DEFAULT
     the deduplication for each.
     """
     clean = clean.checkpoint()
-    classified = G.classified_gaps(clean, policy)
-    gaps = write_table(classified, join_path(out_dir, "gaps"))
-    write_table(gaps.select(*G.GAP_COLUMNS, "gap_class"), join_path(out_dir, "classified_gaps"))
-    filled = write_table(H.interpolate_short_gaps(clean, policy), join_path(out_dir, "interpolated"))
-    excluded = write_table(H.excluded_days(gaps, policy), join_path(out_dir, "excluded_days"))
-    write_table(H.outage_log(gaps), join_path(out_dir, "outage_log"))
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        # Gaps and interpolation only share the checkpointed input: run them side by side.
+        gaps_job = pool.submit(lambda: write_table(G.classified_gaps(clean, policy), join_path(out_dir, "gaps")))
+        filled_job = pool.submit(
+            lambda: write_table(H.interpolate_short_gaps(clean, policy), join_path(out_dir, "interpolated"))
+        )
+        gaps = gaps_job.result()
+        later = [
+            pool.submit(lambda: write_table(gaps.select(*G.GAP_COLUMNS, "gap_class"), join_path(out_dir, "classified_gaps"))),
+            pool.submit(lambda: write_table(H.outage_log(gaps), join_path(out_dir, "outage_log"))),
+        ]
+        excluded = write_table(H.excluded_days(gaps, policy), join_path(out_dir, "excluded_days"))
+        filled = filled_job.result()
+        for job in later:
+            job.result()
     return write_table(H.daily_rollup(filled, excluded), join_path(out_dir, "daily_rollup"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -36,13 +37,19 @@ def quality_report(clean: DataFrame, out_dir: str, checks: dict[str, Callable[[D
     """
     spark = clean.sparkSession
     clean = clean.checkpoint()
-    rows = []
-    for name, check in (checks or STANDARD_CHECKS).items():
+    selected = checks or STANDARD_CHECKS
+
+    def run(name: str, check: Callable[[DataFrame], DataFrame]) -> tuple:
         try:
             written = write_table(check(clean), join_path(out_dir, name))
-            rows.append((name, written.count(), None))
+            return (name, written.count(), None)
         except Exception as exc:  # a failed check is reported, not raised
-            rows.append((name, None, f"{type(exc).__name__}: {exc}"[:2000]))
+            return (name, None, f"{type(exc).__name__}: {exc}"[:2000])
+
+    # The checks are independent Spark jobs over the same checkpointed input; submitting
+    # them from several threads lets the scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=len(selected)) as pool:
+        rows = list(pool.map(lambda item: run(*item), selected.items()))
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 

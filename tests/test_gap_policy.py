@@ -125,3 +125,15 @@ def test_rank_rows_is_exact_across_partitions(spark):
     want = [(i + 1, k, j) for i, (k, j) in enumerate(sorted(((r["k"], r["id"]) for r in df.collect()),
                                                          key=lambda x: (-x[0], x[1])))]
     assert got == want
+
+
+def test_connected_components_on_long_chain(spark):
+    from gaugeqc.operators.diagnostics import connected_components
+
+    # A chain of 300 made-up ids plus a separate pair.
+    ids = [f"s{i:04d}" for i in range(300)]
+    edges = [(ids[i + 1], ids[i]) for i in range(299)] + [("x_b", "x_a")]
+    df = spark.createDataFrame(edges, "station_a string, station_b string")
+    got = {r["node"]: (r["group_id"], r["group_size"]) for r in connected_components(df).collect()}
+    assert all(got[i] == ("s0000", 300) for i in ids)
+    assert got["x_a"] == ("x_a", 2) and got["x_b"] == ("x_a", 2)
