@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeqc.config import METRICS
@@ -90,27 +90,54 @@ def redundant_exports(aliased: DataFrame) -> DataFrame:
     A file's version of a time is its row with the lowest line_no. shared_rows counts
     times in both files, conflicting_rows those whose values differ (NULL equals
     NULL). A pair is redundant when both files hold the same times and none conflict.
+
+    Pairs are never formed per time. Each time is summarised by a pattern: the files
+    holding it, each tagged with the class of its version (files with equal values
+    share a class). Times of one station nearly all share a few patterns, so the
+    times are counted per pattern and file pairs are expanded once per pattern.
     """
     rows = aliased.where(F.col("ts").isNotNull())
     versions = rows.groupBy("station_id", "source_file", "ts").agg(
         F.min(F.struct("line_no", *VALUE_COLUMNS)).alias("_v")
     )
-    per_file = versions.groupBy("station_id", "source_file").agg(F.count(F.lit(1)).alias("_n"))
-    a = versions.select("station_id", "ts", F.col("source_file").alias("file_a"), F.col("_v").alias("_va"))
-    b = versions.select("station_id", "ts", F.col("source_file").alias("file_b"), F.col("_v").alias("_vb"))
-    differs = F.lit(False)
-    for c in VALUE_COLUMNS:
-        differs = differs | ~F.col(f"_va.{c}").eqNullSafe(F.col(f"_vb.{c}"))
-    shared = (
-        a.join(b, ["station_id", "ts"])
-        .where(F.col("file_a") < F.col("file_b"))
-        .groupBy("station_id", "file_a", "file_b")
-        .agg(F.count(F.lit(1)).alias("shared_rows"), F.count_if(differs).alias("conflicting_rows"))
+    values = F.struct(*[F.col(f"_v.{c}") for c in VALUE_COLUMNS])
+    classed = versions.withColumn(
+        "_class", F.dense_rank().over(Window.partitionBy("station_id", "ts").orderBy(values))
+    )
+    patterns = (
+        classed.groupBy("station_id", "ts")
+        .agg(F.array_sort(F.collect_list(F.struct(F.col("source_file").alias("f"), F.col("_class").alias("c")))).alias("_p"))
+        .groupBy("station_id", "_p")
+        .agg(F.count(F.lit(1)).alias("_times"))
     )
+    n = F.size("_p")
+    pairs = patterns.select(
+        "station_id",
+        "_times",
+        F.explode(
+            F.flatten(
+                F.transform(
+                    F.sequence(F.lit(0), F.greatest(n - 2, F.lit(0))),
+                    lambda i: F.transform(
+                        F.sequence(i + 1, F.greatest(n - 1, i + 1)),
+                        lambda j: F.struct(F.get(F.col("_p"), i).alias("a"), F.get(F.col("_p"), j).alias("b")),
+                    ),
+                )
+            )
+        ).alias("_pair"),
+    ).where((n >= 2) & F.col("_pair.b").isNotNull())
+    shared = pairs.groupBy(
+        "station_id", F.col("_pair.a.f").alias("file_a"), F.col("_pair.b.f").alias("file_b")
+    ).agg(
+        F.sum("_times").alias("shared_rows"),
+        F.sum(F.when(F.col("_pair.a.c") != F.col("_pair.b.c"), F.col("_times")).otherwise(0)).alias("conflicting_rows"),
+    )
+    per_file = versions.groupBy("station_id", "source_file").agg(F.count(F.lit(1)).alias("_n"))
     fa = per_file.select("station_id", F.col("source_file").alias("file_a"), F.col("_n").alias("_na"))
     fb = per_file.select("station_id", F.col("source_file").alias("file_b"), F.col("_n").alias("_nb"))
-    pairs = fa.join(fb, "station_id").where(F.col("file_a") < F.col("file_b"))
-    out = pairs.join(shared, ["station_id", "file_a", "file_b"], "left")
+    # One row per pair of a station's files: the output itself, files per station are few.
+    file_pairs = fa.join(fb, "station_id").where(F.col("file_a") < F.col("file_b"))
+    out = file_pairs.join(shared, ["station_id", "file_a", "file_b"], "left")
     shared_n = F.coalesce("shared_rows", F.lit(0)).cast("long")
     conflicts = F.coalesce("conflicting_rows", F.lit(0)).cast("long")
     return out.select(
