@@ -94,6 +94,22 @@ def daily_rollup(interpolated: DataFrame, excluded: DataFrame) -> DataFrame:
     return daily.join(excluded.select("station_id", "day"), ["station_id", "day"], "left_anti")
 
 
+def gap_fill_audit(interpolated: DataFrame) -> DataFrame:
+    """Per station and month: readings observed, readings added by interpolation, and the filled share.
+
+    Watches how much of a rollup rests on filled values. pct_filled is 100 × filled /
+    (observed + filled), to 1 place. The aggregation combines map-side, so the
+    shuffle carries one partial row per station-month and task.
+    """
+    month = F.date_trunc("month", F.col("ts")).cast("date").alias("month")
+    counts = interpolated.groupBy("station_id", month).agg(
+        F.count_if(~F.col("is_interpolated")).alias("observed_readings"),
+        F.count_if(F.col("is_interpolated")).alias("filled_readings"),
+    )
+    total = F.col("observed_readings") + F.col("filled_readings")
+    return counts.withColumn("pct_filled", F.round(F.lit(100.0) * F.col("filled_readings") / total, 1))
+
+
 def outage_log(gaps: DataFrame) -> DataFrame:
     """Long gaps for data consumers, with each station's outage count and outage hours."""
     longs = gaps.where(F.col("gap_class") == "long")
@@ -105,4 +121,4 @@ def outage_log(gaps: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["interpolate_short_gaps", "excluded_days", "daily_rollup", "outage_log", "gap_class"]
+__all__ = ["interpolate_short_gaps", "excluded_days", "daily_rollup", "gap_fill_audit", "outage_log", "gap_class"]

@@ -58,5 +58,9 @@ def daily_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
     return H.daily_rollup(H.interpolate_short_gaps(clean), H.excluded_days(G.classified_gaps(clean)))
 
 
+def gap_fill_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    return H.gap_fill_audit(H.interpolate_short_gaps(clean_from(spark, folder)))
+
+
 def outage_log_job(spark: SparkSession, folder: str) -> DataFrame:
     return H.outage_log(G.classified_gaps(clean_from(spark, folder)))

@@ -544,3 +544,12 @@ WHERE (station_id, CAST(ts AS DATE)) NOT IN (SELECT (station_id, day) FROM exclu
 GROUP BY 1, 2"""
 
 APPLY_GAP_POLICY_SQL = DAILY_ROLLUP_SQL
+
+GAP_FILL_AUDIT_SQL = "WITH " + _INTERP_BODY + """,
+m AS (
+  SELECT station_id, CAST(date_trunc('month', ts) AS DATE) AS month,
+         count(*) FILTER (WHERE NOT is_interpolated) AS observed_readings,
+         count(*) FILTER (WHERE is_interpolated) AS filled_readings
+  FROM interp GROUP BY 1, 2
+)
+SELECT *, round(100.0 * filled_readings / (observed_readings + filled_readings), 1) AS pct_filled FROM m"""

@@ -91,6 +91,17 @@ def test_excluded_days_and_rollup(clean):
     }
 
 
+def test_gap_fill_audit(clean):
+    got = {r["station_id"]: (r["month"], r["observed_readings"], r["filled_readings"], r["pct_filled"])
+           for r in H.gap_fill_audit(H.interpolate_short_gaps(clean)).collect()}
+    jan = dt.date(2024, 1, 1)
+    assert got == {
+        "steady": (jan, 4, 0, 0.0), "single": (jan, 1, 0, 0.0), "jitter": (jan, 4, 1, 20.0),
+        "ramp": (jan, 3, 4, 57.1), "blank": (jan, 3, 1, 25.0), "midnight": (jan, 2, 0, 0.0),
+        "tiers": (jan, 7, 8, 53.3),
+    }
+
+
 def test_gap_distribution(clean):
     got = {r["gap_class"]: (r["num_gaps"], r["total_minutes"]) for r in
            G.gap_distribution(G.classified_gaps(clean)).collect()}
