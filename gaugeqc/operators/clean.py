@@ -10,11 +10,10 @@ from gaugeqc.functions import is_number_text, parse_reading_time, to_number
 from gaugeqc.operators.joins import join_dimension
 
 
-def alias_map(stations: DataFrame, rules: DataFrame) -> DataFrame:
-    """Map each station_id matching an alias rule to the winning rule's identity.
+def rule_matches(stations: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every (station_id, rule) pair where the station id matches the rule's LIKE pattern.
 
     rules: rule_id, priority, pattern (SQL LIKE over station_id), canonical_id, canonical_name.
-    Of several matching rules the lowest priority, then the lowest rule_id wins.
 
     LIKE cannot be an equi-join key, so instead of pairing every station with every
     rule, each rule is keyed by its literal prefix (the text before its first
@@ -34,8 +33,15 @@ def alias_map(stations: DataFrame, rules: DataFrame) -> DataFrame:
         "canonical_name",
         F.regexp_extract("pattern", r"^([^%_]*)", 1).alias("_prefix"),
     )
-    matches = prefixes.join(keyed_rules, "_prefix").where(F.like(F.col("station_id"), F.col("pattern")))
-    best = matches.groupBy("station_id").agg(
+    return prefixes.join(keyed_rules, "_prefix").where(F.like(F.col("station_id"), F.col("pattern"))).drop("_prefix")
+
+
+def alias_map(stations: DataFrame, rules: DataFrame) -> DataFrame:
+    """Map each station_id matching an alias rule to the winning rule's identity.
+
+    Of several matching rules the lowest priority, then the lowest rule_id wins.
+    """
+    best = rule_matches(stations, rules).groupBy("station_id").agg(
         F.min(F.struct("priority", "rule_id", "canonical_id", "canonical_name")).alias("_rule")
     )
     return best.select(

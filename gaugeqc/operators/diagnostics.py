@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from gaugeqc.config import METRICS
 from gaugeqc.functions import parse_reading_time, seconds_between, strip_ws
+from gaugeqc.operators.clean import alias_map, rule_matches
+from gaugeqc.operators.joins import attach_totals
+from gaugeqc.operators.profile import rank_rows
 from gaugeqc.session import checkpoint_dir
 
 VALUE_COLUMNS = (*METRICS, "quality")
@@ -84,6 +87,58 @@ def alias_groups(readings: DataFrame) -> DataFrame:
     return cc.select(F.col("node").alias("station_id"), "group_id", "group_size")
 
 
+def alias_rules_proposal(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Alias rules, ready for review, that would merge every alias group into its canonical id.
+
+    Each id of a group other than its canonical one (the group's smallest id) that no
+    existing rule maps yet gets one proposed rule: pattern is the id itself,
+    canonical_id and canonical_name are the canonical station's. New rules continue
+    the existing rule_id numbering and take a priority after every existing rule, so
+    approving them never overrides a rule already in force. In a LIKE pattern '_'
+    matches any character, so matches_only_alias tells whether the pattern, run
+    against every landed station id, matches its alias alone; a reviewer tightens
+    the others before approving.
+
+    Everything is sized by stations, not readings: the readings are reduced to one
+    row per station id before any join.
+    """
+    groups = alias_groups(readings)
+    members = groups.where(F.col("station_id") != F.col("group_id"))
+    covered = alias_map(members, rules).select("station_id")
+    todo = members.join(covered, "station_id", "left_anti")
+    names = readings.groupBy("station_id").agg(F.min("station_name").alias("canonical_name"))
+    proposed = todo.join(names.withColumnRenamed("station_id", "group_id"), "group_id", "left").select(
+        F.col("station_id").alias("alias_id"),
+        F.col("station_id").alias("pattern"),
+        F.col("group_id").alias("canonical_id"),
+        "canonical_name",
+        "group_size",
+    )
+    ids = readings.select("station_id").distinct()
+    reach = (
+        rule_matches(ids, proposed.select(F.col("alias_id").alias("rule_id"), F.lit(0).alias("priority"),
+                                          "pattern", "canonical_id", "canonical_name"))
+        .groupBy(F.col("rule_id").alias("alias_id"))
+        .agg((F.count(F.lit(1)) == 1).alias("matches_only_alias"))
+    )
+    checked = proposed.join(reach, "alias_id", "left")
+    totals = rules.agg(
+        F.coalesce(F.max("rule_id"), F.lit(0)).alias("_last_rule"),
+        F.coalesce(F.max("priority"), F.lit(0)).alias("_last_priority"),
+    )
+    ranked = attach_totals(rank_rows(checked, "canonical_id", "alias_id"), totals)
+    return ranked.select(
+        (F.col("_last_rule") + F.col("rank")).cast("long").alias("rule_id"),
+        (F.col("_last_priority") + 1).cast("int").alias("priority"),
+        "pattern",
+        "canonical_id",
+        "canonical_name",
+        "alias_id",
+        "group_size",
+        F.coalesce("matches_only_alias", F.lit(False)).alias("matches_only_alias"),
+    )
+
+
 def redundant_exports(aliased: DataFrame) -> DataFrame:
     """Compare each station's export files pairwise, time by time.
 

@@ -161,6 +161,10 @@ def alias_groups_job(spark: SparkSession, folder: str) -> DataFrame:
     return D.alias_groups(read_table(spark, folder, "readings"))
 
 
+def alias_rules_proposal_job(spark: SparkSession, folder: str) -> DataFrame:
+    return D.alias_rules_proposal(read_table(spark, folder, "readings"), read_table(spark, folder, "alias_rules"))
+
+
 def redundant_exports_job(spark: SparkSession, folder: str) -> DataFrame:
     return D.redundant_exports(aliased_from(spark, folder))
 
