@@ -36,7 +36,9 @@ def load_readings(
 
     The table is partitioned by month of reading time and sorted by station and time
     inside each file, the layout the incremental merge and the streaming load keep
-    up: month filters prune whole folders, station filters skip row groups.
+    up: month filters prune whole folders, station filters skip row groups. Rows are
+    clustered by (month, station) with a rebalance, so adaptive execution splits a
+    hot station-month over several write tasks instead of one.
     """
     csv = I.csv_files_only(lines)
     if csv.isEmpty():
@@ -47,8 +49,8 @@ def load_readings(
     write_table(I.load_manifest(csv, repairs), join_path(out_dir, "manifest"))
     table = join_path(out_dir, "readings")
     (
-        clean.repartition(MONTH, "station_id")
-        .sortWithinPartitions("station_id", "ts")
+        clean.hint("rebalance", MONTH, "station_id")
+        .sortWithinPartitions(MONTH, "station_id", "ts")
         .write.mode("overwrite")
         .partitionBy(MONTH)
         .parquet(table)

@@ -35,7 +35,7 @@ def _dates(months: list) -> list:
 
 
 def _overwrite_months(df: DataFrame, path: str, column: str) -> None:
-    df.repartition(column).checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    df.hint("rebalance", column).checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         column
     ).parquet(path)
 

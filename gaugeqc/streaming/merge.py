@@ -50,7 +50,9 @@ def merge_clean_rows(spark: SparkSession, path: str, incoming: DataFrame) -> lis
     Incoming rows are first reduced to one per key; for each touched month, the stored
     rows and the incoming ones are merged keep-first and that month alone is replaced
     (dynamic partition overwrite). The merged rows are checkpointed first, so the write
-    never reads the partitions it replaces.
+    never reads the partitions it replaces. They are clustered by (month, station) with
+    a rebalance and sorted by station and time, the load's layout; a busy month is
+    split over several write tasks rather than written by one.
     """
     rows = with_month(dedup_keep_first(incoming.select(*CLEAN_COLUMNS)))
     months = [r[MONTH] for r in rows.select(MONTH).distinct().collect()]
@@ -61,7 +63,9 @@ def merge_clean_rows(spark: SparkSession, path: str, incoming: DataFrame) -> lis
         merged = with_month(dedup_keep_first(stored.unionByName(rows.select(*CLEAN_COLUMNS))))
     else:
         merged = rows
-    merged = merged.repartition(MONTH).checkpoint()
+    merged = (
+        merged.hint("rebalance", MONTH, "station_id").sortWithinPartitions(MONTH, "station_id", "ts").checkpoint()
+    )
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
