@@ -187,3 +187,24 @@ def test_ingest_matches_brute_force(spark, data_root, folder):
     assert len(got) == len(want)
     diffs = [(g, w) for g, w in zip(got, want) if g != w]
     assert not diffs, diffs[:3]
+
+
+def test_loaded_files_are_sorted_by_station_and_time(spark, data_root, tmp_path):
+    import pyarrow.parquet as pq
+
+    path = os.path.join(data_root, "sf0.01")
+    tables = [spark.read.parquet(os.path.join(path, f"{t}.parquet")) for t in ("export_lines", "header_repairs",
+                                                                             "alias_rules")]
+    out = str(tmp_path / "load")
+    n = load_readings(*tables, out).count()
+    folder = os.path.join(out, "readings")
+    files = [os.path.join(d, f) for d, _, fs in os.walk(folder) for f in fs if f.endswith(".parquet")]
+    total = 0
+    for name in files:
+        t = pq.read_table(name, columns=["station_id", "ts"]).to_pylist()
+        keys = [(r["station_id"], r["ts"] is None, r["ts"] or dt.datetime.min) for r in t]
+        assert keys == sorted(keys), name
+        month = os.path.basename(os.path.dirname(name)).split("=", 1)[1]
+        assert {(r["ts"].strftime("%Y-%m-01") if r["ts"] else "0001-01-01") for r in t} <= {month}, name
+        total += len(t)
+    assert total == n
