@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeqc.operators.clean import clean_readings
 from gaugeqc.operators.ingest import csv_files_only, ingest_exports
-from gaugeqc.session import join_path
+from gaugeqc.session import checkpoint_dir, join_path
 from gaugeqc.streaming.merge import merge_clean_rows, table_exists
 
 LINE_SCHEMA = "source_file string, line_no bigint, line string"
@@ -37,6 +37,7 @@ def process_lines_batch(
 ) -> None:
     """Land one micro-batch of export lines into the clean table (idempotent per batch_id)."""
     spark = batch.sparkSession
+    checkpoint_dir(spark)
     lines = csv_files_only(batch).select("source_file", "line_no", "line").persist()
     headers_path = join_path(state, "headers")
     orphans_path = join_path(state, "orphans")
@@ -56,7 +57,8 @@ def process_lines_batch(
     )
     decodable = known.unionByName(adopted)
     files = decodable.select("source_file").distinct()
-    with_headers = decodable.unionByName(headers.join(files, "source_file", "left_semi"))
+    # Batch-sized; checkpointed so the ingest's size checks do not re-read the stores.
+    with_headers = decodable.unionByName(headers.join(files, "source_file", "left_semi")).checkpoint()
     loaded_at = dt.datetime.now(dt.timezone.utc)
     landed = ingest_exports(with_headers, repairs).withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
     merge_clean_rows(spark, table, clean_readings(landed, rules))

@@ -71,6 +71,7 @@ def process_readings_batch(
         gap_intervals(series, policy)
         .where(start_month.isin(_dates(months)) | end_month.isin(_dates(months)))
         .select(*GAP_COLUMNS, end_month.alias(END_MONTH))
+        .checkpoint()
     )
     if table_exists(spark, gaps_path):
         stored = spark.read.schema(GAPS_SCHEMA).parquet(gaps_path)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gaugeqc.config import CLEAN_COLUMNS
 from gaugeqc.operators.clean import clean_readings, dedup_keep_first
+from gaugeqc.session import checkpoint_dir
 
 MONTH = "ts_month"
 # Month partition of rows whose time is unreadable.
@@ -47,14 +48,16 @@ def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
 def merge_clean_rows(spark: SparkSession, path: str, incoming: DataFrame) -> list:
     """Upsert rows already in clean-table shape into the table at path; returns the touched months.
 
-    Incoming rows are first reduced to one per key; for each touched month, the stored
+    Incoming rows are first reduced to one per key and checkpointed, so finding the
+    touched months and merging them read the batch once; for each touched month, the stored
     rows and the incoming ones are merged keep-first and that month alone is replaced
     (dynamic partition overwrite). The merged rows are checkpointed first, so the write
     never reads the partitions it replaces. They are clustered by (month, station) with
     a rebalance and sorted by station and time, the load's layout; a busy month is
     split over several write tasks rather than written by one.
     """
-    rows = with_month(dedup_keep_first(incoming.select(*CLEAN_COLUMNS)))
+    checkpoint_dir(spark)
+    rows = with_month(dedup_keep_first(incoming.select(*CLEAN_COLUMNS))).checkpoint()
     months = [r[MONTH] for r in rows.select(MONTH).distinct().collect()]
     if not months:
         return []
