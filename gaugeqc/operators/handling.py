@@ -22,9 +22,18 @@ def interpolate_short_gaps(clean: DataFrame, policy: GapPolicy = DEFAULT_POLICY)
     unchanged and existing NULLs are never filled. A short gap adds at most
     short_max / cadence rows, so the expansion is bounded per gap.
     """
+    typed, x = _metric_intervals(clean)
+    return _with_filled(typed, x, policy)
+
+
+def _metric_intervals(clean: DataFrame):
+    """The typed readings, and each with its station's previous reading, metrics and _gap seconds."""
     typed = typed_readings(clean).select("station_id", "ts", *METRICS)
     x = with_previous(typed, "station_id", "ts", carry=METRICS)
-    x = x.withColumn("_gap", seconds_between("prev_ts", "ts"))
+    return typed, x.withColumn("_gap", seconds_between("prev_ts", "ts"))
+
+
+def _with_filled(typed: DataFrame, x: DataFrame, policy: GapPolicy) -> DataFrame:
     short = x.where((F.col("_gap") > policy.gap_threshold) & (F.col("_gap") <= policy.short_max))
     n_new = F.floor((F.col("_gap") - 1) / F.lit(policy.cadence)).cast("int")
     slots = short.select(
@@ -72,15 +81,10 @@ def excluded_days(gaps: DataFrame, policy: GapPolicy = DEFAULT_POLICY, classes=(
     )
 
 
-def daily_rollup(interpolated: DataFrame, excluded: DataFrame) -> DataFrame:
-    """Daily aggregates per station over observed and filled rows, less the excluded days.
-
-    Levels (stage, flow, temperature) are averaged over all rows; rain is summed
-    separately for observed and filled rows, as per-interval amounts.
-    """
+def _daily_aggs() -> list:
     observed = ~F.col("is_interpolated")
     filled = F.col("is_interpolated")
-    daily = interpolated.groupBy("station_id", F.to_date("ts").alias("day")).agg(
+    return [
         F.count_if(observed).alias("observed_readings"),
         F.count_if(filled).alias("filled_readings"),
         F.avg("stage_ft").alias("stage_mean"),
@@ -90,10 +94,69 @@ def daily_rollup(interpolated: DataFrame, excluded: DataFrame) -> DataFrame:
         F.avg("h2o_temperature_c").alias("temp_mean"),
         F.sum(F.when(observed, F.col("precipitation_in"))).alias("precip_observed"),
         F.sum(F.when(filled, F.col("precipitation_in"))).alias("precip_filled"),
-    )
+    ]
+
+
+def daily_rollup(interpolated: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Daily aggregates per station over observed and filled rows, less the excluded days.
+
+    Levels (stage, flow, temperature) are averaged over all rows; rain is summed
+    separately for observed and filled rows, as per-interval amounts.
+    """
+    daily = interpolated.groupBy("station_id", F.to_date("ts").alias("day")).agg(*_daily_aggs())
     return daily.join(excluded.select("station_id", "day"), ["station_id", "day"], "left_anti")
 
 
+def gap_policy_rollup(clean: DataFrame, policy: GapPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The daily rollup of interpolated readings less the excluded days, in one ordered pass.
+
+    Same rows as daily_rollup(interpolate_short_gaps(clean), excluded_days(gaps)), but
+    the previous-reading pass runs once: each reading emits itself, the interpolated
+    slots of the short gap it closes, and one marker per day a medium or long gap it
+    closes damages. A single groupBy(station, day) then aggregates the readings and
+    drops every day that received a marker, with no second window pass and no join.
+    """
+    _, x = _metric_intervals(clean)
+    cad = F.lit(policy.cadence)
+    gap = F.col("_gap")
+    is_short = (gap > policy.gap_threshold) & (gap <= policy.short_max)
+    is_excluding = gap > policy.short_max
+    last_k = F.floor((gap - 1) / cad).cast("int")
+    n_metrics = len(METRICS)
+
+    def item(day, ts, values, interpolated, mark):
+        return F.struct(
+            day.alias("day"),
+            ts.alias("ts"),
+            *[v.alias(m) for v, m in zip(values, METRICS)],
+            interpolated.alias("is_interpolated"),
+            mark.alias("_mark"),
+        )
+
+    observed = F.array(item(F.to_date("ts"), F.col("ts"), [F.col(m) for m in METRICS], F.lit(False),
+                            F.lit(None).cast("int")))
+
+    def slot(k):
+        offset = k * cad
+        at = F.timestamp_add("SECOND", offset, F.col("prev_ts"))
+        values = [F.col(f"prev_{m}") + (F.col(m) - F.col(f"prev_{m}")) * offset / gap for m in METRICS]
+        return item(F.to_date(at), at, values, F.lit(True), F.lit(None).cast("int"))
+
+    def marker(d):
+        return item(d, F.lit(None).cast("timestamp_ntz"), [F.lit(None).cast("double")] * n_metrics,
+                    F.lit(None).cast("boolean"), F.when(gap > policy.medium_max, F.lit(2)).otherwise(F.lit(1)))
+
+    first_slot = F.timestamp_add("SECOND", cad, F.col("prev_ts"))
+    last_slot = F.timestamp_add("SECOND", last_k * cad, F.col("prev_ts"))
+    filled = F.when(is_short, F.transform(F.sequence(F.lit(1), last_k), slot))
+    marks = F.when(is_excluding, F.transform(F.sequence(F.to_date(first_slot), F.to_date(last_slot)), marker))
+    empty = F.slice(observed, 2, 1)  # an empty array of the same element type
+    items = F.concat(observed, F.coalesce(filled, empty), F.coalesce(marks, empty))
+    rows = x.select("station_id", F.inline(items))
+    daily = rows.groupBy("station_id", "day").agg(*_daily_aggs(), F.max("_mark").alias("_mark"))
+    return daily.where(F.col("_mark").isNull()).drop("_mark")
+
+
 def gap_fill_audit(interpolated: DataFrame) -> DataFrame:
     """Per station and month: readings observed, readings added by interpolation, and the filled share.
 
@@ -121,4 +184,12 @@ def outage_log(gaps: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["interpolate_short_gaps", "excluded_days", "daily_rollup", "gap_fill_audit", "outage_log", "gap_class"]
+__all__ = [
+    "interpolate_short_gaps",
+    "excluded_days",
+    "daily_rollup",
+    "gap_policy_rollup",
+    "gap_fill_audit",
+    "outage_log",
+    "gap_class",
+]

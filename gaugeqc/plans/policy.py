@@ -54,8 +54,7 @@ def excluded_days_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_from(spark, folder)
-    return H.daily_rollup(H.interpolate_short_gaps(clean), H.excluded_days(G.classified_gaps(clean)))
+    return H.gap_policy_rollup(clean_from(spark, folder))
 
 
 def gap_fill_audit_job(spark: SparkSession, folder: str) -> DataFrame:

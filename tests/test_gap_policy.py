@@ -91,6 +91,12 @@ def test_excluded_days_and_rollup(clean):
     }
 
 
+def test_single_pass_rollup_equals_composed_rollup(clean):
+    composed = H.daily_rollup(H.interpolate_short_gaps(clean), H.excluded_days(G.classified_gaps(clean)))
+    single = H.gap_policy_rollup(clean)
+    assert sorted(map(tuple, single.collect())) == sorted(map(tuple, composed.collect()))
+
+
 def test_gap_fill_audit(clean):
     got = {r["station_id"]: (r["month"], r["observed_readings"], r["filled_readings"], r["pct_filled"])
            for r in H.gap_fill_audit(H.interpolate_short_gaps(clean)).collect()}
