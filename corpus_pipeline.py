@@ -1,23 +1,52 @@
-"""The training-corpus pipeline: from raw documents to packed token sequences."""
+"""The training-corpus pipeline: from raw documents to packed token sequences.
+
+Each stage takes (spark, docs, sf_dir) and works on all documents its predecessor kept. All but
+the last return the columns of the documents table.
+"""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gaugeqc.llm import packing
+from gaugeqc.llm import jaccard_join, language_id, line_dedup, packing
 from gaugeqc.session import join_path, scratch_path
 from gaugeqc.sources.tables import read_table
 
 
+def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents in no known language and name the language where it was missing."""
+    judged = language_id.identify_languages(docs, language_id.train_models(docs)).where(~F.col("rejected"))
+    return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+
+
+def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut blocks of lines that an earlier document has; documents of which nothing is left go."""
+    cut = line_dedup.remove_repeated_lines(docs, scratch_path(spark, "lines"))
+    left = cut.where((F.col("lines_removed") == 0) | (F.trim("text") != ""))
+    return left.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")).select(docs.columns)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the first document of each group of near-equal texts."""
+    groups = jaccard_join.jaccard_join(docs, scratch_path(spark, "jaccard"))
+    return docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences of 2048 tokens."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.pack_documents(docs, path, scratch_path(spark, "packing"))
 
 
-STAGES = [("packing", pack)]
+STAGES = [
+    ("language", identify_language),
+    ("lines", remove_repeated_lines),
+    ("near_duplicates", keep_one_of_each_group),
+    ("packing", pack),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
