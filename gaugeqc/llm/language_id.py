@@ -161,7 +161,8 @@ def train_models(
     labelled = documents.where("lang IS NOT NULL AND text IS NOT NULL")
     counts = labelled.groupBy("lang").agg(F.count("*").alias("documents"))
     chosen = F.pmod(F.xxhash64("doc_id"), F.col("documents")) < documents_per_language
-    sample = labelled.join(counts, "lang").where(chosen).select(
+    # One row per language, and every language has a whole model in memory later.
+    sample = labelled.join(F.broadcast(counts), "lang").where(chosen).select(
         "doc_id", "lang", F.left("text", F.lit(characters_per_document)).alias("text")
     ).toPandas().sort_values(["doc_id", "lang"])
     test = np.array([zlib.crc32(b"%d" % d) % 4 == 0 for d in sample["doc_id"]], bool)
