@@ -44,7 +44,9 @@ def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table],
         if held:
             yield from _result(function, held)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    # A fixed number of tasks: comparing takes far more time than the size of the rows suggests.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
 def _result(function: Callable, held: list[pa.Table]) -> Iterator[pa.RecordBatch]:
