@@ -31,7 +31,7 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts hold about max_bytes; a longer text stays whole."""
     if not batch.num_rows:
         return
@@ -53,7 +53,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     global _POWERS, _INVERSES
     if len(_POWERS) < n:
         inverse = np.uint64(pow(int(_FACTOR), -1, 2**64))
-        steps = np.full(max(n, 4_100_000), _FACTOR)
+        steps = np.full(max(n, 2 * len(_POWERS)), _FACTOR)
         steps[0] = 1
         _POWERS = np.multiply.accumulate(steps)
         steps[1:] = inverse

@@ -124,7 +124,7 @@ class LanguageModels:
         points, starts, ends, offsets = split_words(texts)
         letters = np.concatenate([[0], np.cumsum(ends - starts)])
         counts = letters[offsets[1:]] - letters[offsets[:-1]]
-        if not len(starts):
+        if not len(starts) or not self.models:
             return np.zeros((len(texts), len(self.models))), counts
         # Equal words take equal bits, so each is scored once.
         _, where, inverse = np.unique(span_hashes(points, starts, ends), return_index=True, return_inverse=True)
@@ -201,12 +201,11 @@ def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFram
     """
     shared = documents.sparkSession.sparkContext.broadcast(models)
 
-    @F.pandas_udf("lang_pred string, score double, rejected boolean")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         models = shared.value
         for texts in batches:
             parts = [pd.DataFrame({"lang_pred": [], "score": [], "rejected": []}).astype({"lang_pred": str, "rejected": bool})]
-            for part in slices(pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"]), "text", 8_000_000):
+            for part in slices(pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"]), "text"):
                 bits, letters = models.entropies([t or "" for t in part.column(0).to_pylist()])
                 if not models.models:
                     bits = np.zeros((len(bits), 1))
@@ -221,6 +220,8 @@ def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFram
                 parts.append(pd.DataFrame({"lang_pred": names[np.where(unknown, -1, best)], "score": np.where(unknown, 0.0, score), "rejected": rejected}))
             yield pd.concat(parts, ignore_index=True)
 
+    # Marked so that a later filter on one of the fields does not judge every text twice.
+    judge = F.pandas_udf(judge, "lang_pred string, score double, rejected boolean").asNondeterministic()
     kept = [c for c in documents.columns if c not in ("lang_pred", "score", "rejected", "judged")]
     judged = documents.select(*kept).withColumn("judged", judge("text"))
     return judged.select(*kept, "judged.lang_pred", "judged.score", "judged.rejected")
