@@ -133,11 +133,9 @@ def stale_stations(clean: DataFrame, stale_hours: int = 24) -> DataFrame:
     last = clean.where(F.col("ts").isNotNull()).groupBy("station_id").agg(F.max("ts").alias("last_reading"))
     network = last.agg(F.max("last_reading").alias("_network_last"))
     behind = epoch_seconds("_network_last") - epoch_seconds("last_reading")
+    hours = round_ratio(behind, F.lit(3600), 1)
     return attach_totals(last, network).select(
-        "station_id",
-        "last_reading",
-        round_ratio(behind, F.lit(3600), 1).alias("hours_behind"),
-        (behind > stale_hours * 3600).alias("stale"),
+        "station_id", "last_reading", hours.alias("hours_behind"), (hours > stale_hours).alias("stale")
     )
 
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeqc.config import CLEAN_COLUMNS, METRICS
 from gaugeqc.functions import is_number_text, parse_reading_time, to_number
-from gaugeqc.operators.joins import join_dimension
 
 
 def rule_matches(stations: DataFrame, rules: DataFrame) -> DataFrame:
@@ -57,7 +56,7 @@ def merge_station_aliases(readings: DataFrame, rules: DataFrame) -> DataFrame:
     station_type and has_rain_gauge are left as landed.
     """
     mapping = alias_map(readings, rules)
-    joined = join_dimension(readings, mapping, "station_id", "left")
+    joined = readings.join(mapping, "station_id", "left")
     cols = [
         F.coalesce("_alias_id", "station_id").alias("station_id")
         if c == "station_id"
@@ -92,12 +91,15 @@ def dedup_keep_first(df: DataFrame) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def clean_readings(readings: DataFrame, rules: DataFrame) -> DataFrame:
-    """The clean table: aliases merged, ts parsed, one first-loaded row per station and time."""
-    wanted = [c for c in readings.columns if c in CLEAN_COLUMNS]
+def clean_readings(readings: DataFrame, rules: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The clean table: aliases merged, ts parsed, one first-loaded row per station and time.
+
+    keep names further columns of readings to copy.
+    """
+    wanted = [c for c in readings.columns if c in (*CLEAN_COLUMNS, *keep)]
     merged = merge_station_aliases(readings.select(*wanted), rules)
     deduped = dedup_keep_first(with_parsed_time(merged))
-    return deduped.select(*CLEAN_COLUMNS)
+    return deduped.select(*CLEAN_COLUMNS, *keep)
 
 
 def aliased_readings(readings: DataFrame, rules: DataFrame) -> DataFrame:
@@ -117,23 +119,27 @@ def typed_readings(clean: DataFrame) -> DataFrame:
     )
 
 
+def _failures() -> Column:
+    bad_number = F.lit(False)
+    for metric in METRICS:
+        cell = F.col(metric)
+        bad_number = bad_number | (cell.isNotNull() & (cell != "") & ~is_number_text(cell))
+    reasons = F.array(
+        F.when(parse_reading_time("timestamp").isNull(), F.lit("bad_timestamp")), F.when(bad_number, F.lit("bad_number"))
+    )
+    return F.filter(reasons, lambda r: r.isNotNull())
+
+
 def validate_readings(readings: DataFrame) -> DataFrame:
     """Landed rows failing validation, with the reasons in a fixed order.
 
     bad_timestamp: the time text does not parse. bad_number: a metric cell is
     neither NULL, nor empty, nor a plain decimal number (NaN and spaces are bad).
-    Passing rows are not returned.
     """
-    bad_ts = parse_reading_time("timestamp").isNull()
-    bad_num = F.lit(False)
-    for m in METRICS:
-        cell = F.col(m)
-        bad_num = bad_num | (cell.isNotNull() & (cell != "") & ~is_number_text(cell))
-    reasons = F.filter(
-        F.array(F.when(bad_ts, F.lit("bad_timestamp")), F.when(bad_num, F.lit("bad_number"))),
-        lambda r: r.isNotNull(),
-    )
-    return (
-        readings.select("source_file", "line_no", "station_id", "timestamp", reasons.alias("reasons"))
-        .where(F.size("reasons") > 0)
-    )
+    checked = readings.select("source_file", "line_no", "station_id", "timestamp", _failures().alias("reasons"))
+    return checked.where(F.size("reasons") > 0)
+
+
+def passing_readings(readings: DataFrame) -> DataFrame:
+    """Landed rows without any failure, unchanged."""
+    return readings.where(F.size(_failures()) == 0)

@@ -187,7 +187,8 @@ def redundant_exports(aliased: DataFrame) -> DataFrame:
         F.sum("_times").alias("shared_rows"),
         F.sum(F.when(F.col("_pair.a.c") != F.col("_pair.b.c"), F.col("_times")).otherwise(0)).alias("conflicting_rows"),
     )
-    per_file = versions.groupBy("station_id", "source_file").agg(F.count(F.lit(1)).alias("_n"))
+    # A file without any readable time still takes part, with no times.
+    per_file = aliased.groupBy("station_id", "source_file").agg(F.count_distinct("ts").alias("_n"))
     fa = per_file.select("station_id", F.col("source_file").alias("file_a"), F.col("_n").alias("_na"))
     fb = per_file.select("station_id", F.col("source_file").alias("file_b"), F.col("_n").alias("_nb"))
     # One row per pair of a station's files: the output itself, files per station are few.

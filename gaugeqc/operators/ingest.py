@@ -11,11 +11,14 @@ Everything is a Spark expression; nothing per file reaches the driver.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeqc.functions import normalize_identifier, strip_ws
-from gaugeqc.operators.joins import attach_totals, join_dimension
+from gaugeqc.operators.joins import attach_totals
+from gaugeqc.session import scratch_path
 
 # Columns a record can fill, named as their normalised headers.
 RECORD_COLUMNS = ("timestamp", "stage_ft", "flow_cfs", "precipitation_in", "h2o_temperature_c", "quality")
@@ -38,8 +41,9 @@ INGEST_COLUMNS = (
 # Sensor labels that end an export file name, and the station type each one means.
 SENSOR_LABEL_PATTERN = r"^(.*) \((Stream|Rain & Precipitation)\)$"
 
-# A comma outside double quotes: followed by an even number of quotes up to the end of the line.
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+# Put before names of copied files.
+_COPIED = "copy-of-"
 
 
 def csv_files_only(lines: DataFrame) -> DataFrame:
@@ -50,21 +54,25 @@ def csv_files_only(lines: DataFrame) -> DataFrame:
 def clean_line(c="line") -> Column:
     """The line without a leading byte-order mark or a final carriage return."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(F.regexp_replace(col, r"^\x{FEFF}", ""), r"\r$", "")
-
-
-def _unquote(f: Column) -> Column:
-    """A field wrapped in double quotes loses them, and each doubled quote inside becomes one."""
-    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-    inner = F.substring(f, F.lit(2), F.length(f) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+    return F.regexp_replace(F.regexp_replace(col, r"^\x{FEFF}", ""), r"\r\z", "")
 
 
 def record_fields(line: Column) -> Column:
-    """Quote-aware fields of a record line, unquoted."""
-    has_quotes = line.contains('"')
-    quoted = F.transform(F.split(line, _COMMA_OUTSIDE_QUOTES, -1), _unquote)
-    return F.when(has_quotes, quoted).otherwise(F.split(line, ",", -1))
+    """Fields of a record line, split on commas outside double quotes; a doubled quote stands for one.
+
+    A line is cut at its quotes, so every second piece is quoted. Commas in the others become
+    line feeds, which no line holds, and an empty piece between two quotes is a doubled quote.
+    The line feed put at the end keeps the last piece from looking like one.
+    """
+    pieces = F.split(F.concat(line, F.lit("\n")), '"', -1)
+    marked = F.transform(
+        pieces,
+        lambda piece, i: F.when(i % 2 == 1, piece)
+        .when((piece == "") & (i > 0), F.lit('"'))
+        .otherwise(F.replace(piece, F.lit(","), F.lit("\n"))),
+    )
+    quoted = F.split(F.regexp_replace(F.array_join(marked, ""), r"\n\z", ""), "\n", -1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
 def export_catalog(lines: DataFrame) -> DataFrame:
@@ -131,25 +139,39 @@ def decode_records(lines: DataFrame) -> DataFrame:
 def bind_fields(records: DataFrame, headers: DataFrame) -> DataFrame:
     """Bind each record's fields to its file's header names by position.
 
-    A column the file lacks is NULL; a field the row is missing is ''.
+    A column the file lacks is NULL; a field the row is missing is ''. All other cells are kept
+    in `extra` as name and value: further header columns, then fields beyond the header as
+    extra_N, N being their zero-based position.
     """
-    joined = join_dimension(records, headers.select("source_file", "columns"), "source_file", "inner")
+    joined = records.join(headers.select("source_file", "columns"), "source_file")
     cols = []
     for c in RECORD_COLUMNS:
         pos = F.array_position(F.col("columns"), F.lit(c))
         cols.append(F.when(pos == 0, F.lit(None).cast("string")).otherwise(
             F.coalesce(F.get(F.col("fields"), (pos - 1).cast("int")), F.lit(""))
         ).alias(c))
-    return joined.select("source_file", "line_no", *cols)
+    width = F.greatest(F.size("columns"), F.size("fields"))
+    cells = F.transform(
+        F.sequence(F.lit(0), width - 1),
+        lambda i: F.struct(
+            F.coalesce(F.get("columns", i), F.concat(F.lit("extra_"), i.cast("string"))).alias("name"),
+            F.coalesce(F.get("fields", i), F.lit("")).alias("value"),
+        ),
+    )
+    extra = F.filter(cells, lambda cell: ~cell["name"].isin(*RECORD_COLUMNS, ""))
+    return joined.select("source_file", "line_no", *cols, extra.alias("extra"))
 
 
-def ingest_exports(lines: DataFrame, repairs: DataFrame) -> DataFrame:
-    """Land export lines into the wide table with station attributes from each file name."""
+def ingest_exports(lines: DataFrame, repairs: DataFrame, keep_extra: bool = False) -> DataFrame:
+    """Land export lines into the wide table with station attributes from each file name.
+
+    With keep_extra, cells without a column of their own come along in `extra`.
+    """
     csv = csv_files_only(lines)
     headers = repair_headers(csv, repairs)
     bound = bind_fields(decode_records(csv), headers)
     catalog = export_catalog(csv)
-    return join_dimension(bound, catalog, "source_file", "inner").select(*INGEST_COLUMNS)
+    return bound.join(catalog, "source_file").select(*INGEST_COLUMNS, *["extra"] * keep_extra)
 
 
 def load_manifest(lines: DataFrame, repairs: DataFrame) -> DataFrame:
@@ -216,7 +238,7 @@ def malformed_export_lines(lines: DataFrame, repairs: DataFrame) -> DataFrame:
     csv = csv_files_only(lines)
     widths = repair_headers(csv, repairs).select("source_file", F.size("columns").alias("_hw"))
     recs = csv.where(F.col("line_no") > 1).select("source_file", "line_no", clean_line().alias("line"))
-    joined = join_dimension(recs, widths, "source_file", "inner").withColumn("_f", record_fields(F.col("line")))
+    joined = recs.join(widths, "source_file").withColumn("_f", record_fields(F.col("line")))
     n = F.size("_f")
     last_empty = F.get(F.col("_f"), (n - 1).cast("int")) == ""
     eff = F.when((n > F.col("_hw")) & last_empty, n - 1).otherwise(n)
@@ -234,18 +256,28 @@ def malformed_export_lines(lines: DataFrame, repairs: DataFrame) -> DataFrame:
 def scan_exports(spark, folder: str) -> DataFrame:
     """Read every '*.csv' file directly in `folder` as (source_file, line_no, line).
 
-    Files are listed explicitly so names starting with '_' load too. Line numbers
-    come from each split's start offset and the read order inside the split: lines
-    are numbered within (file, split), and each split is offset by the line counts of
-    the file's earlier splits, so no file is ever numbered in a single task.
+    Spark passes over files whose names start with '_' or '.', so those are copied into the
+    shared work folder under another name and read from there. Line numbers come from each
+    split's start offset and the read order inside the split: lines are numbered within
+    (file, split), and each split is offset by the line counts of the file's earlier splits,
+    so no file is ever numbered in a single task.
     """
-    jvm = spark.sparkContext._jvm
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path = hadoop.Path(folder)
     fs = path.getFileSystem(conf)
-    names = [s.getPath().toString() for s in fs.listStatus(path) if s.isFile() and s.getPath().getName().endswith(".csv")]
-    if not names:
+    files = [s.getPath() for s in fs.listStatus(path) if s.isFile() and s.getPath().getName().endswith(".csv")]
+    if not files:
         raise FileNotFoundError(f"no *.csv files in {folder}")
+    names, copies = [], None
+    for file in files:
+        if file.getName()[0] in "_.":
+            copies = copies or scratch_path(spark, "exports")
+            copy = hadoop.Path(hadoop.Path(copies), _COPIED + file.getName())
+            hadoop.FileUtil.copy(fs, file, copy.getFileSystem(conf), copy, False, conf)
+            file = copy
+        # Brackets and the like would otherwise be taken for patterns.
+        names.append(re.sub(r"([\[\]{}*?\\])", r"\\\1", file.toString()))
     raw = spark.read.text(names).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_path"),
@@ -265,7 +297,7 @@ def scan_exports(spark, folder: str) -> DataFrame:
     numbered = within.join(offsets, ["_path", "_block"])
     name = F.element_at(F.split(F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B"))), "/"), -1)
     return numbered.select(
-        name.alias("source_file"),
+        F.regexp_replace(name, f"^{_COPIED}(?=[_.])", "").alias("source_file"),
         (F.col("_offset") + F.col("_pos")).cast("long").alias("line_no"),
         clean_line().alias("line"),
     )

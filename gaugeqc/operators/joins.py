@@ -1,25 +1,10 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension may have to be broadcast to every executor.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def join_dimension(big: DataFrame, small: DataFrame, on, how: str = "left", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a fact table to a small dimension, broadcasting it only after counting it.
-
-    The small side (station maps, rule tables) usually has a row per station. Its
-    row count is checked with one cheap action; beyond the limit the join falls back
-    to a shuffle join, where adaptive execution splits skewed partitions.
-    """
-    if small.limit(limit + 1).count() <= limit:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
 
 def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate (network totals) to every row of df.

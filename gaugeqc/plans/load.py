@@ -13,7 +13,7 @@ from gaugeqc.operators.clean import clean_readings
 from gaugeqc.session import join_path, scratch_path
 from gaugeqc.sources.sinks import write_table
 from gaugeqc.sources.tables import read_table
-from gaugeqc.streaming.merge import MONTH, read_clean_table, with_month
+from gaugeqc.streaming.merge import MONTH, with_month
 
 
 def stamp_load(landed: DataFrame, loaded_at: dt.datetime) -> DataFrame:
@@ -30,9 +30,10 @@ def load_readings(
 ) -> DataFrame:
     """Full-refresh load: ingest, stamp, merge aliases, parse times, keep first, write.
 
-    Writes `<out_dir>/readings` (the clean table, replaced on every run so reruns never
-    accumulate rows) and `<out_dir>/manifest` (one row per export file). When no
-    '*.csv' file is present the job fails before anything is replaced.
+    Writes `<out_dir>/readings`, which takes the place of the earlier table, and
+    `<out_dir>/manifest` (one row per export file). The written table also has `extra`, the
+    cells of columns without a place of their own, so new sensors load without a change here.
+    Without any record to load the job fails before anything is replaced.
 
     The table is partitioned by month of reading time and sorted by station and time
     inside each file, the layout the incremental merge and the streaming load keep
@@ -41,21 +42,14 @@ def load_readings(
     hot station-month over several write tasks instead of one.
     """
     csv = I.csv_files_only(lines)
-    if csv.isEmpty():
-        raise ValueError("no *.csv export lines to load; the existing table is left unchanged")
+    if I.decode_records(csv).isEmpty():
+        raise ValueError("no records in *.csv export lines to load; the existing table is left unchanged")
     when = loaded_at or dt.datetime.now(dt.timezone.utc)
-    landed = stamp_load(I.ingest_exports(csv, repairs), when)
-    clean = with_month(clean_readings(landed, rules).select(*CLEAN_COLUMNS))
+    landed = stamp_load(I.ingest_exports(csv, repairs, keep_extra=True), when)
+    clean = with_month(clean_readings(landed, rules, keep=("extra",)))
     write_table(I.load_manifest(csv, repairs), join_path(out_dir, "manifest"))
-    table = join_path(out_dir, "readings")
-    (
-        clean.hint("rebalance", MONTH, "station_id")
-        .sortWithinPartitions(MONTH, "station_id", "ts")
-        .write.mode("overwrite")
-        .partitionBy(MONTH)
-        .parquet(table)
-    )
-    return read_clean_table(csv.sparkSession, table)
+    ordered = clean.hint("rebalance", MONTH, "station_id").sortWithinPartitions(MONTH, "station_id", "ts")
+    return write_table(ordered, join_path(out_dir, "readings"), [MONTH]).select(*CLEAN_COLUMNS)
 
 
 def load_readings_job(spark: SparkSession, folder: str) -> DataFrame:

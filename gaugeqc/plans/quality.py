@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeqc.operators import gaps as G
 from gaugeqc.operators import profile as P
-from gaugeqc.operators.clean import typed_readings, validate_readings
+from gaugeqc.operators.clean import passing_readings, typed_readings, validate_readings
 from gaugeqc.plans.base import aliased_from, clean_from
+from gaugeqc.session import join_path, scratch_path
+from gaugeqc.sources.sinks import write_table
 from gaugeqc.sources.tables import read_table
 
 
 def clean_readings_job(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_from(spark, folder)
+    """Write the clean table and return it."""
+    return write_table(clean_from(spark, folder), join_path(scratch_path(spark, "clean"), "readings"))
 
 
 def station_inventory_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +112,10 @@ def typed_readings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_readings_job(spark: SparkSession, folder: str) -> DataFrame:
-    return validate_readings(read_table(spark, folder, "readings"))
+    """Write failing readings to a quarantine table, which is returned, and the others to a table of their own."""
+    readings, out = read_table(spark, folder, "readings"), scratch_path(spark, "validated")
+    write_table(passing_readings(readings), join_path(out, "readings"))
+    return write_table(validate_readings(readings), join_path(out, "quarantine"))
 
 
 def quality_flag_counts_job(spark: SparkSession, folder: str) -> DataFrame:

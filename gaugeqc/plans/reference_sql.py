@@ -334,7 +334,7 @@ STALE_STATIONS_SQL = "WITH " + CLEAN_CTE + f""",
 last AS (SELECT station_id, max(ts) AS last_reading FROM clean WHERE ts IS NOT NULL GROUP BY 1)
 SELECT station_id, last_reading,
        {_pct(_secs('last_reading', '(SELECT max(last_reading) FROM last)'), '3600', 1)} AS hours_behind,
-       {_secs('last_reading', '(SELECT max(last_reading) FROM last)')} > 86400 AS stale
+       hours_behind > 24 AS stale
 FROM last"""
 
 OFF_GRID_SUMMARY_SQL = "WITH " + CLEAN_CTE + """,
@@ -368,11 +368,11 @@ b AS (SELECT station_id, station_name, count(*) AS actual, {_secs('min(ts)', 'ma
       FROM clean GROUP BY 1, 2),
 s AS (SELECT station_id, station_name, count(*) AS num_gaps, ((2 * sum(tenths) + 60) // 120) / 10.0 AS hours,
              CAST((2 * max(tenths) + 10) // 20 AS DOUBLE) AS longest FROM gaps GROUP BY 1, 2),
-o AS (SELECT station_id, count(*) AS outages FROM gaps WHERE gap_class = 'long' GROUP BY 1)
+o AS (SELECT station_id, station_name, count(*) AS outages FROM gaps WHERE gap_class = 'long' GROUP BY 1, 2)
 SELECT b.station_id, b.station_name, {_pct('b.actual', 'b.expected')} AS pct_complete,
        coalesce(s.num_gaps, 0) AS num_gaps, coalesce(s.hours, 0.0) AS total_missing_hours,
        s.longest AS longest_gap_minutes, b.blank_cells, coalesce(o.outages, 0) AS outage_count
-FROM b LEFT JOIN s USING (station_id, station_name) LEFT JOIN o USING (station_id)"""
+FROM b LEFT JOIN s USING (station_id, station_name) LEFT JOIN o USING (station_id, station_name)"""
 
 HOURLY_ROLLUP_SQL = "WITH " + TYPED_CTE + """
 SELECT station_id, date_trunc('hour', ts) AS hour, count(*) AS readings, avg(stage_ft) AS stage_mean,
@@ -476,7 +476,7 @@ REDUNDANT_EXPORTS_SQL = "WITH " + ALIASED_CTE + """,
 v AS (SELECT * FROM (SELECT station_id, source_file, ts, stage_ft, flow_cfs, precipitation_in, h2o_temperature_c, quality,
              row_number() OVER (PARTITION BY station_id, source_file, ts ORDER BY line_no) AS rn
              FROM aliased WHERE ts IS NOT NULL) WHERE rn = 1),
-f AS (SELECT station_id, source_file, count(*) AS n FROM v GROUP BY 1, 2),
+f AS (SELECT station_id, source_file, count(DISTINCT ts) AS n FROM aliased GROUP BY 1, 2),
 p AS (SELECT a.station_id, a.source_file AS file_a, b.source_file AS file_b, a.n AS na, b.n AS nb
       FROM f a JOIN f b ON a.station_id = b.station_id AND a.source_file < b.source_file),
 s AS (SELECT a.station_id, a.source_file AS file_a, b.source_file AS file_b, count(*) AS shared,

@@ -44,7 +44,7 @@ def quality_report(clean: DataFrame, out_dir: str, checks: dict[str, Callable[[D
             written = write_table(check(clean), join_path(out_dir, name))
             return (name, written.count(), None)
         except Exception as exc:  # a failed check is reported, not raised
-            return (name, None, f"{type(exc).__name__}: {exc}"[:2000])
+            return (name, None, str(exc))
 
     # The checks are independent Spark jobs over the same checkpointed input; submitting
     # them from several threads lets the scheduler run them side by side.

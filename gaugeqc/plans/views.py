@@ -83,7 +83,7 @@ def station_health_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     gaps = G.classified_gaps(clean)
     score = G.score_gaps(gaps).select(*keys, "num_gaps", "total_missing_hours", "longest_gap_minutes")
     outages = (
-        gaps.where(F.col("gap_class") == "long").groupBy("station_id").agg(F.count(F.lit(1)).alias("outage_count"))
+        gaps.where(F.col("gap_class") == "long").groupBy(*keys).agg(F.count(F.lit(1)).alias("outage_count"))
     )
     blanks = P.metric_blank_counts(clean).select(
         *keys, (F.col("blank_stage") + F.col("blank_flow") + F.col("blank_precip") + F.col("blank_temp")).alias("blank_cells")
@@ -91,7 +91,7 @@ def station_health_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return (
         comp.join(score, keys, "left")
         .join(blanks, keys, "left")
-        .join(outages, "station_id", "left")
+        .join(outages, keys, "left")
         .select(
             *keys,
             "pct_complete",

@@ -1,6 +1,6 @@
 """Sources and sinks: the input tables, raw export folders, and table writes."""
 
-from gaugeqc.sources.tables import read_table, Tables
-from gaugeqc.sources.sinks import write_table, replace_table
+from gaugeqc.sources.sinks import read_versions, write_table
+from gaugeqc.sources.tables import read_table
 
-__all__ = ["read_table", "Tables", "write_table", "replace_table"]
+__all__ = ["read_table", "read_versions", "write_table"]

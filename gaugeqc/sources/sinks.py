@@ -1,24 +1,56 @@
-"""Table writes: full refresh that never leaves a half-replaced table behind."""
+"""Table writes that take effect in one step.
+
+A table is a folder of versions. Each write adds one beside the others, and the `_SUCCESS`
+file that Spark writes last puts it in force, so a write that fails or is stopped leaves the
+table as it was. An update holds only the partitions that changed; readers take every
+partition from its latest version. Old versions stay until the storage's own rules remove them.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from gaugeqc.session import join_path
+
+_FULL, _UPDATE = "full", "update"
+
+
+def _children(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder, sorted; none when there is no such folder."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in files.listStatus(folder)) if files.exists(folder) else []
+
 
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in _children(spark, path) if name.startswith("version=")]
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
-    """Write df as Parquet at path and return the table read back."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
 
+def read_versions(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The table at path as its complete versions state it; None when nothing was written yet."""
+    folders: dict[str, str] = {}
+    for version in reversed(_versions(spark, path)):
+        names = _children(spark, join_path(path, version))
+        if "_SUCCESS" not in names:
+            continue
+        for name in names:
+            if "=" in name:
+                folders.setdefault(name, join_path(path, version, name))
+        if version.endswith(_FULL):
+            if not folders:
+                folders[""] = join_path(path, version)
+            break
+    if not folders:
+        return None
+    reader = spark.read.option("basePath", path)
+    return (reader.schema(schema) if schema else reader).parquet(*folders.values()).drop("version")
 
-def replace_table(df: DataFrame, path: str, require_rows: bool = True) -> DataFrame:
-    """Full refresh: replace the table at path with df, so a rerun never accumulates rows.
 
-    With require_rows, an empty input fails before the existing table is touched.
-    """
-    if require_rows and df.isEmpty():
-        raise ValueError(f"refusing to replace {path}: the input has no rows")
-    return write_table(df, path, mode="overwrite")
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, update: bool = False) -> DataFrame:
+    """Write df as the new state of the table at path, or of the partitions it has rows in; returns the table."""
+    spark = df.sparkSession
+    last = max((int(name[8:16]) for name in _versions(spark, path)), default=0)
+    version = f"version={last + 1:08d}-{_UPDATE if update else _FULL}"
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(join_path(path, version))
+    return read_versions(spark, path)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeqc.session import join_path
@@ -12,16 +10,3 @@ from gaugeqc.session import join_path
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read `<folder>/<name>.parquet`. Column pruning and filters reach the scan."""
     return spark.read.parquet(join_path(folder, f"{name}.parquet"))
-
-
-@dataclass(frozen=True)
-class Tables:
-    """Lazy access to the tables of one data folder."""
-
-    spark: SparkSession
-    folder: str
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)

@@ -21,15 +21,13 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeqc.operators.clean import clean_readings
 from gaugeqc.operators.ingest import csv_files_only, ingest_exports
 from gaugeqc.session import checkpoint_dir, join_path
-from gaugeqc.streaming.merge import merge_clean_rows, table_exists
+from gaugeqc.streaming.merge import merge_clean_rows
 
 LINE_SCHEMA = "source_file string, line_no bigint, line string"
 
 
 def _read_store(spark, path: str) -> DataFrame:
-    if table_exists(spark, path):
-        return spark.read.schema(LINE_SCHEMA + ", batch_id bigint").parquet(path)
-    return spark.createDataFrame([], LINE_SCHEMA + ", batch_id bigint")
+    return spark.read.schema(LINE_SCHEMA + ", batch_id bigint").parquet(path)
 
 
 def process_lines_batch(

@@ -10,14 +10,15 @@ rewritten. A late row inside a known gap thereby splits or removes it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeqc.config import DEFAULT_POLICY, GapPolicy
 from gaugeqc.operators.gaps import GAP_COLUMNS, gap_intervals
 from gaugeqc.session import join_path
-from gaugeqc.streaming.merge import MONTH, in_months, merge_batch, table_exists
+from gaugeqc.sources.sinks import read_versions, write_table
+from gaugeqc.streaming.merge import MONTH, in_months, merge_batch
 
 END_MONTH = "end_month"
 GAP_TYPES = (
@@ -30,14 +31,13 @@ GAP_TYPES = (
 GAPS_SCHEMA = ", ".join(f"{c} {t}" for c, t in GAP_TYPES) + f", {END_MONTH} date"
 
 
-def _dates(months: list) -> list:
-    return [F.lit(m.isoformat()).cast("date") for m in months]
-
-
-def _overwrite_months(df: DataFrame, path: str, column: str) -> None:
-    df.hint("rebalance", column).checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        column
-    ).parquet(path)
+def _in_or_across(months: list) -> Column:
+    """Whether a gap overlaps one of the months."""
+    overlaps = F.lit(False)
+    for month in months:
+        start = F.lit(month.isoformat()).cast("timestamp_ntz")
+        overlaps = overlaps | ((F.col("gap_end") >= start) & (F.col("gap_start") < F.add_months(start, 1).cast("timestamp_ntz")))
+    return overlaps
 
 
 def process_readings_batch(
@@ -48,7 +48,7 @@ def process_readings_batch(
     months = [m for m in merge_batch(spark, table, batch, rules)]
     if not months:
         return
-    touched = spark.read.parquet(table).where(in_months(MONTH, months) & F.col("ts").isNotNull())
+    touched = read_versions(spark, table).where(in_months(MONTH, months) & F.col("ts").isNotNull())
     touched = touched.select("station_id", "station_name", "ts", MONTH)
     month_edges = touched.groupBy("station_id", MONTH).agg(
         F.min("ts").alias("first_ts"),
@@ -56,8 +56,7 @@ def process_readings_batch(
         F.max("ts").alias("last_ts"),
         F.max_by("station_name", "ts").alias("last_name"),
     )
-    _overwrite_months(month_edges, edges_path, MONTH)
-    edges = spark.read.parquet(edges_path)
+    edges = write_table(month_edges.hint("rebalance", MONTH), edges_path, [MONTH], update=True)
     untouched = edges.where(~in_months(MONTH, months))
     neighbours = untouched.select(
         "station_id", F.col("first_name").alias("station_name"), F.col("first_ts").alias("ts")
@@ -65,37 +64,31 @@ def process_readings_batch(
         untouched.select("station_id", F.col("last_name").alias("station_name"), F.col("last_ts").alias("ts"))
     ).distinct()
     series = touched.select("station_id", "station_name", "ts").unionByName(neighbours)
-    start_month = F.trunc("gap_start", "month")
     end_month = F.trunc("gap_end", "month")
     revised = (
         gap_intervals(series, policy)
-        .where(start_month.isin(_dates(months)) | end_month.isin(_dates(months)))
+        .where(_in_or_across(months))
         .select(*GAP_COLUMNS, end_month.alias(END_MONTH))
         .checkpoint()
     )
-    if table_exists(spark, gaps_path):
-        stored = spark.read.schema(GAPS_SCHEMA).parquet(gaps_path)
-        stale = stored.where(
-            F.trunc("gap_start", "month").isin(_dates(months)) | in_months(END_MONTH, months)
-        )
+    stored = read_versions(spark, gaps_path, GAPS_SCHEMA)
+    result = revised
+    if stored is not None:
+        stored = stored.where("station_id IS NOT NULL")
+        stale = stored.where(_in_or_across(months))
         rewrite = [r[0] for r in stale.select(END_MONTH).unionByName(revised.select(END_MONTH)).distinct().collect()]
-        kept = stored.where(in_months(END_MONTH, rewrite)).join(
-            stale.select("station_id", "gap_start", "gap_end"), ["station_id", "gap_start", "gap_end"], "left_anti"
-        )
-        result = kept.unionByName(revised)
-        # A month whose last gap was closed must still be rewritten: one empty marker row each.
+        kept = stored.where(in_months(END_MONTH, rewrite) & ~_in_or_across(months))
+        # A month whose last gap was closed gets a new version too: one row without a station.
         markers = spark.createDataFrame([(m.isoformat(),) for m in rewrite], f"{END_MONTH} string").select(
             *[F.lit(None).cast(t).alias(c) for c, t in GAP_TYPES], F.col(END_MONTH).cast("date").alias(END_MONTH)
         )
-        result = result.unionByName(markers)
-    else:
-        result = revised
-    _overwrite_months(result, gaps_path, END_MONTH)
+        result = kept.unionByName(revised).unionByName(markers)
+    write_table(result.hint("rebalance", END_MONTH), gaps_path, [END_MONTH], update=True)
 
 
 def read_gaps(spark, gaps_path: str) -> DataFrame:
     """The current gaps (marker rows of emptied months left out)."""
-    return spark.read.schema(GAPS_SCHEMA).parquet(gaps_path).where(F.col("station_id").isNotNull()).select(*GAP_COLUMNS)
+    return read_versions(spark, gaps_path, GAPS_SCHEMA).where(F.col("station_id").isNotNull()).select(*GAP_COLUMNS)
 
 
 def start_gap_monitor(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gaugeqc.config import CLEAN_COLUMNS
 from gaugeqc.operators.clean import clean_readings, dedup_keep_first
 from gaugeqc.session import checkpoint_dir
+from gaugeqc.sources.sinks import read_versions, write_table
 
 MONTH = "ts_month"
 # Month partition of rows whose time is unreadable.
@@ -32,17 +33,9 @@ def with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH, F.coalesce(F.trunc("ts", "month"), F.lit(NO_TIME_MONTH).cast("date")))
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a table folder exists at path (written by a completed merge)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
-
-
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
     """The clean table at path, with the contract's columns (the month partition dropped)."""
-    return spark.read.parquet(path).select(*CLEAN_COLUMNS)
+    return read_versions(spark, path).select(*CLEAN_COLUMNS)
 
 
 def merge_clean_rows(spark: SparkSession, path: str, incoming: DataFrame) -> list:
@@ -50,31 +43,21 @@ def merge_clean_rows(spark: SparkSession, path: str, incoming: DataFrame) -> lis
 
     Incoming rows are first reduced to one per key and checkpointed, so finding the
     touched months and merging them read the batch once; for each touched month, the stored
-    rows and the incoming ones are merged keep-first and that month alone is replaced
-    (dynamic partition overwrite). The merged rows are checkpointed first, so the write
-    never reads the partitions it replaces. They are clustered by (month, station) with
-    a rebalance and sorted by station and time, the load's layout; a busy month is
-    split over several write tasks rather than written by one.
+    rows and the incoming ones are merged keep-first, and a new version of those months alone
+    is written. The rows are clustered by (month, station) with a rebalance and sorted by
+    station and time, the load's layout; a busy month is split over several write tasks.
     """
     checkpoint_dir(spark)
     rows = with_month(dedup_keep_first(incoming.select(*CLEAN_COLUMNS))).checkpoint()
     months = [r[MONTH] for r in rows.select(MONTH).distinct().collect()]
     if not months:
         return []
-    if table_exists(spark, path):
-        stored = spark.read.parquet(path).where(in_months(MONTH, months)).select(*CLEAN_COLUMNS)
-        merged = with_month(dedup_keep_first(stored.unionByName(rows.select(*CLEAN_COLUMNS))))
-    else:
-        merged = rows
-    merged = (
-        merged.hint("rebalance", MONTH, "station_id").sortWithinPartitions(MONTH, "station_id", "ts").checkpoint()
-    )
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH)
-        .parquet(path)
-    )
+    stored = read_versions(spark, path)
+    if stored is not None:
+        earlier = stored.where(in_months(MONTH, months)).select(*CLEAN_COLUMNS)
+        rows = with_month(dedup_keep_first(earlier.unionByName(rows.select(*CLEAN_COLUMNS))))
+    ordered = rows.hint("rebalance", MONTH, "station_id").sortWithinPartitions(MONTH, "station_id", "ts")
+    write_table(ordered, path, [MONTH], update=True)
     return months
 
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from gaugeqc.operators import ingest as I
 from gaugeqc.operators.clean import clean_readings
+from gaugeqc.plans.incremental import add_new_exports
 from gaugeqc.plans.load import load_readings
+from gaugeqc.sources.sinks import read_versions, write_table
 
 BOM = "﻿"
 
@@ -131,7 +133,69 @@ def test_load_refuses_empty_input(spark, fixture_tables, tmp_path):
     assert again.count() == n == 9
     with pytest.raises(ValueError):
         load_readings(lines.where("source_file = 'notes.txt'"), repairs, rules, out)
-    assert spark.read.parquet(os.path.join(out, "readings")).count() == 9
+    assert read_versions(spark, os.path.join(out, "readings")).count() == 9
+
+
+@pytest.mark.parametrize(
+    "line, fields",
+    [
+        ('a,b,"c,d",e', ["a", "b", "c,d", "e"]),
+        ('"say ""hi""",x', ['say "hi"', "x"]),
+        ('"",,""', ["", "", ""]),
+        ('a"b,c"d,e', ["ab,cd", "e"]),
+        ('a,b"c,d', ["a", "bc,d"]),
+        ('a,"b"', ["a", "b"]),
+        ('a,b"', ["a", "b"]),
+        ("a,,", ["a", "", ""]),
+        (",".join(['"1,2"'] * 20_000), ["1,2"] * 20_000),
+    ],
+)
+def test_fields_of_quoted_lines(spark, line, fields):
+    assert spark.createDataFrame([(line,)], "line string").select(I.record_fields(F.col("line"))).first()[0] == fields
+
+
+def test_load_keeps_cells_of_unknown_columns(spark, fixture_tables, tmp_path):
+    _, repairs, rules = fixture_tables
+    # Made up: a sensor that no layout knows, and a row with a surplus field.
+    rows = ["Timestamp,Stage (ft),Turbidity", "2024-01-01 00:00:00,1.0,7", "2024-01-01 00:15:00,1.1,8,late"]
+    lines = spark.createDataFrame([("Ash (Stream).csv", i, t) for i, t in enumerate(rows, 1)], "source_file string, line_no bigint, line string")
+    load_readings(lines, repairs, rules, str(tmp_path))
+    table = read_versions(spark, str(tmp_path / "readings")).orderBy("line_no").collect()
+    assert [[tuple(cell) for cell in r["extra"]] for r in table] == [[("turbidity", "7")], [("turbidity", "8"), ("extra_3", "late")]]
+
+
+def test_earlier_table_survives_failed_and_empty_loads(spark, fixture_tables, tmp_path):
+    lines, repairs, rules = fixture_tables
+    load_readings(lines, repairs, rules, str(tmp_path))
+    path = str(tmp_path / "readings")
+    with pytest.raises(ValueError):
+        load_readings(lines.where("line_no = 1"), repairs, rules, str(tmp_path))
+    with pytest.raises(Exception):
+        write_table(spark.range(5).select(F.raise_error(F.lit("stopped")).cast("string").alias("station_id")), path)
+    assert read_versions(spark, path).count() == 9
+    # A version without its final mark is what a write stopped half-way leaves.
+    (tmp_path / "readings" / "version=00000099-full").mkdir()
+    assert read_versions(spark, path).count() == 9
+
+
+def test_scan_reads_every_csv_name(spark, tmp_path):
+    names = ["_a b.csv", "c+d [1].csv", ".e.csv", "plain (Stream).csv"]
+    for name in [*names, "notes.txt"]:
+        (tmp_path / name).write_text("Timestamp\n" + name + "\n")
+    got = {(r["source_file"], r["line_no"]): r["line"] for r in I.scan_exports(spark, str(tmp_path)).collect()}
+    assert got == {(n, i): t for n in names for i, t in ((1, "Timestamp"), (2, n))}
+
+
+def test_new_exports_join_the_landed_readings_once(spark, fixture_tables, tmp_path):
+    lines, repairs, rules = fixture_tables
+    first = lines.where("source_file LIKE 'Pine%'")
+    landed = I.ingest_exports(first, repairs).withColumn("loaded_at", F.lit(dt.datetime(2024, 2, 1)).cast("timestamp"))
+    got = add_new_exports(landed, lines, repairs, rules, str(tmp_path))
+    assert got.count() == 9
+    landed = read_versions(spark, str(tmp_path / "landed"))
+    again = add_new_exports(landed, lines, repairs, rules, str(tmp_path))
+    assert again.exceptAll(got).count() == 0 and got.exceptAll(again).count() == 0
+    assert read_versions(spark, str(tmp_path / "landed")).count() == landed.count()
 
 
 # Brute force in plain Python over the export_lines table, following the same rules.

@@ -13,7 +13,7 @@ from gaugeqc.operators.clean import clean_readings
 from gaugeqc.operators.gaps import detect_gaps
 from gaugeqc.operators.ingest import ingest_exports
 from gaugeqc.streaming.exports_stream import LINE_SCHEMA, start_export_stream
-from gaugeqc.streaming.gap_monitor import read_gaps, start_gap_monitor
+from gaugeqc.streaming.gap_monitor import process_readings_batch, read_gaps, start_gap_monitor
 from gaugeqc.streaming.merge import incremental_merge, load_day, merge_batch, read_clean_table
 from tests.test_ingest import EXPORTS, REPAIRS, RULES, export_lines_of
 
@@ -107,3 +107,13 @@ def test_gap_monitor_revises_gaps_with_late_rows(spark):
     assert _same(got, expected, got.columns)
     starts = sorted(r["gap_start"] for r in got.collect())
     assert starts == [dt.datetime(2024, 1, 1, 0, 15), dt.datetime(2024, 1, 1, 1, 30), dt.datetime(2024, 1, 1, 3, 0)]
+
+
+def test_late_row_splits_a_gap_over_several_months(spark, tmp_path):
+    rules = _rules(spark)
+    row = lambda day, line: ("g", "G", "stream", 0, f"{day} 00:00:00", "a (Stream).csv", dt.datetime(2024, 6, line), "1", "", None, "", "ok", line)
+    paths = [str(tmp_path / name) for name in ("readings", "edges", "gaps")]
+    for rows in ([row("2024-01-05", 1), row("2024-05-05", 2)], [row("2024-03-05", 3)], [row("2024-03-06", 4)]):
+        process_readings_batch(spark.createDataFrame(rows, READINGS_SCHEMA), rules, *paths)
+    found = sorted((r["gap_start"].date().isoformat(), r["gap_end"].date().isoformat()) for r in read_gaps(spark, paths[2]).collect())
+    assert found == [("2024-01-05", "2024-03-05"), ("2024-03-05", "2024-03-06"), ("2024-03-06", "2024-05-05")]
