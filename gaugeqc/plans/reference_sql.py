@@ -331,11 +331,11 @@ SELECT hour, count(DISTINCT station_id) AS stations_down, list_sort(list_distinc
 FROM hours GROUP BY 1 HAVING count(DISTINCT station_id) >= 2"""
 
 STALE_STATIONS_SQL = "WITH " + CLEAN_CTE + f""",
-last AS (SELECT station_id, max(ts) AS last_reading FROM clean WHERE ts IS NOT NULL GROUP BY 1)
-SELECT station_id, last_reading,
-       {_pct(_secs('last_reading', '(SELECT max(last_reading) FROM last)'), '3600', 1)} AS hours_behind,
-       hours_behind > 24 AS stale
-FROM last"""
+last AS (SELECT station_id, max(ts) AS last_reading FROM clean WHERE ts IS NOT NULL GROUP BY 1),
+behind AS (SELECT station_id, last_reading,
+                  {_pct(_secs('last_reading', '(SELECT max(last_reading) FROM last)'), '3600', 1)} AS hours_behind FROM last)
+SELECT station_id, last_reading, hours_behind, hours_behind > 24 AS stale
+FROM behind"""
 
 OFF_GRID_SUMMARY_SQL = "WITH " + CLEAN_CTE + """,
 o AS (SELECT station_id, CAST(epoch(ts) AS BIGINT) % 900 AS r FROM clean WHERE ts IS NOT NULL)
