@@ -2,9 +2,9 @@
 
 Lines arrive in any order and batching, so a record may arrive before its file's
 header. Each micro-batch (foreachBatch) keeps two small stores beside the table:
-the header lines seen so far, and 'orphan' records that arrived before their header.
+the header lines seen so far, and 'orphan' records that still wait for their header.
 Records whose header is known are decoded at once; orphans are decoded when their
-header arrives. Decoded rows are stamped with the batch's load instant and merged
+header arrives, and leave the store then. Decoded rows are stamped with the batch's load instant and merged
 keep-first into the month-partitioned clean table. Every write is keyed by batch id
 or is an idempotent keep-first merge, and progress lives in the stream checkpoint,
 so a restart after a stop at any point neither loses nor doubles rows.
@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeqc.operators.clean import clean_readings
 from gaugeqc.operators.ingest import csv_files_only, ingest_exports
 from gaugeqc.session import checkpoint_dir, join_path
+from gaugeqc.sources.sinks import read_versions, write_table
 from gaugeqc.streaming.merge import merge_clean_rows
 
 LINE_SCHEMA = "source_file string, line_no bigint, line string"
@@ -44,22 +45,19 @@ def process_lines_batch(
     headers = _read_store(spark, headers_path).select("source_file", "line_no", "line")
     known_files = headers.select("source_file").distinct()
     records = lines.where(F.col("line_no") > 1)
-    known = records.join(known_files, "source_file", "left_semi")
-    orphans = records.join(known_files, "source_file", "left_anti")
-    orphans.write.mode("overwrite").parquet(join_path(orphans_path, f"batch_id={batch_id}"))
-    adopted = (
-        _read_store(spark, orphans_path)
-        .where(F.col("batch_id") < batch_id)
-        .select("source_file", "line_no", "line")
-        .join(new_headers.select("source_file").distinct(), "source_file", "left_semi")
-    )
-    decodable = known.unionByName(adopted)
+    waiting = read_versions(spark, orphans_path, LINE_SCHEMA)
+    if waiting is not None:
+        # A batch that runs again after a stop may find its own lines here already.
+        records = records.unionByName(waiting).dropDuplicates(["source_file", "line_no"])
+    decodable = records.join(known_files, "source_file", "left_semi")
     files = decodable.select("source_file").distinct()
     # Batch-sized; checkpointed so the ingest's size checks do not re-read the stores.
     with_headers = decodable.unionByName(headers.join(files, "source_file", "left_semi")).checkpoint()
     loaded_at = dt.datetime.now(dt.timezone.utc)
     landed = ingest_exports(with_headers, repairs).withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
     merge_clean_rows(spark, table, clean_readings(landed, rules))
+    # Last, so that a stop before it only merges the same rows again.
+    write_table(records.join(known_files, "source_file", "left_anti"), orphans_path)
     lines.unpersist()
 
 

@@ -12,6 +12,7 @@ from gaugeqc.config import CLEAN_COLUMNS
 from gaugeqc.operators.clean import clean_readings
 from gaugeqc.operators.gaps import detect_gaps
 from gaugeqc.operators.ingest import ingest_exports
+from gaugeqc.sources.sinks import read_versions
 from gaugeqc.streaming.exports_stream import LINE_SCHEMA, start_export_stream
 from gaugeqc.streaming.gap_monitor import process_readings_batch, read_gaps, start_gap_monitor
 from gaugeqc.streaming.merge import incremental_merge, load_day, merge_batch, read_clean_table
@@ -90,6 +91,9 @@ def test_export_stream_survives_restart(spark):
     got = read_clean_table(spark, table)
     assert got.count() == 9
     assert _same(got, expected, cols)
+    # Only lines of files without a header still wait.
+    waiting = read_versions(spark, os.path.join(state, "orphans"), LINE_SCHEMA)
+    assert waiting.join(lines.where("line_no = 1"), "source_file", "left_semi").count() == 0
 
 
 def test_gap_monitor_revises_gaps_with_late_rows(spark):
