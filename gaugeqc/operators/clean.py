@@ -75,9 +75,11 @@ def with_parsed_time(df: DataFrame) -> DataFrame:
     return df.withColumn("ts", parse_reading_time("timestamp"))
 
 
-def dedup_keep_first(df: DataFrame) -> DataFrame:
+def dedup_keep_first(df: DataFrame, *within: str) -> DataFrame:
     """Keep one whole row per (station_id, ts), or per (station_id, timestamp text) when ts is NULL.
 
+    within names columns whose values are deduplicated apart.
+
     The row kept is the first loaded: lowest source_file (code-point order), then
     lowest line_no, then earliest loaded_at; rows still tied are identical copies.
 
@@ -87,7 +89,7 @@ def dedup_keep_first(df: DataFrame) -> DataFrame:
     is reduced map-side instead of arriving whole in one window group.
     """
     tkey = F.when(F.col("ts").isNull(), F.col("timestamp"))
-    w = Window.partitionBy("station_id", "ts", tkey).orderBy("source_file", "line_no", "loaded_at")
+    w = Window.partitionBy(*within, "station_id", "ts", tkey).orderBy("source_file", "line_no", "loaded_at")
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeqc.config import DEFAULT_POLICY, METRICS, GapPolicy
-from gaugeqc.functions import hours_from_tenths, seconds_between
+from gaugeqc.functions import epoch_seconds, from_epoch_seconds, hours_from_tenths, seconds_between
 from gaugeqc.operators.clean import typed_readings
 from gaugeqc.operators.gaps import GAP_COLUMNS, gap_class
-from gaugeqc.operators.sequence import with_previous
+from gaugeqc.operators.sequence import running_total, with_previous
 
 INTERPOLATED_COLUMNS = ("station_id", "ts", *METRICS, "is_interpolated")
 
@@ -57,6 +57,36 @@ def _with_filled(typed: DataFrame, x: DataFrame, policy: GapPolicy) -> DataFrame
     return observed.unionByName(filled).select(*INTERPOLATED_COLUMNS)
 
 
+def regular_series(interpolated: DataFrame, policy: GapPolicy = DEFAULT_POLICY) -> DataFrame:
+    """One row per station and slot of the cadence, marked observed, filled or missing.
+
+    interpolated: rows of interpolate_short_gaps. Long gaps cut a station's rows into segments,
+    numbered from 1; no series crosses one. A reading belongs to the slot nearest to it (the
+    later of two equally near). Of several, an observed one comes first, then the nearest,
+    then the earliest. Slots inside a segment without a reading are missing and hold NULLs.
+    A hole is at most medium_max long, so each row adds a bounded number of missing slots.
+    """
+    x = with_previous(interpolated, "station_id", "ts")
+    cut = F.coalesce(seconds_between("prev_ts", "ts") > policy.medium_max, F.lit(False))
+    rows = running_total(x.withColumn("_cut", cut.cast("long")), ["_cut"])
+    at = epoch_seconds("ts")
+    slot = F.floor((at * 2 + policy.cadence) / (2 * policy.cadence)).cast("long") * policy.cadence
+    best = rows.groupBy("station_id", (F.col("cum__cut") + 1).alias("segment"), slot.alias("_slot")).agg(
+        F.min(F.struct("is_interpolated", F.abs(at - slot).alias("_off"), "ts", *METRICS)).alias("_row")
+    )
+    slots = with_previous(best.withColumn("slot", from_epoch_seconds("_slot")), ["station_id", "segment"], "slot", ["_slot"])
+    first = F.coalesce(F.col("prev__slot") + policy.cadence, F.col("_slot"))
+    every = slots.withColumn("_at", F.explode(F.sequence(first, F.col("_slot"), F.lit(policy.cadence).cast("long"))))
+    held = F.col("_at") == F.col("_slot")
+    return every.select(
+        "station_id",
+        "segment",
+        from_epoch_seconds("_at").alias("slot"),
+        F.when(~held, "missing").when(F.col("_row.is_interpolated"), "filled").otherwise("observed").alias("status"),
+        *[F.when(held, F.col(f"_row.{m}")).alias(m) for m in METRICS],
+    )
+
+
 def excluded_days(gaps: DataFrame, policy: GapPolicy = DEFAULT_POLICY, classes=("medium", "long")) -> DataFrame:
     """Station-days holding at least one missing slot of a medium or long gap.
 
@@ -186,6 +216,7 @@ def outage_log(gaps: DataFrame) -> DataFrame:
 
 __all__ = [
     "interpolate_short_gaps",
+    "regular_series",
     "excluded_days",
     "daily_rollup",
     "gap_policy_rollup",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeqc.config import METRICS
@@ -149,6 +149,47 @@ def rain_events(typed: DataFrame, dry_spell_seconds: int = 21600) -> DataFrame:
     )
 
 
+def storm_stage_response(
+    events: DataFrame, typed: DataFrame, base_seconds: int = 21600, after_seconds: int = 86400
+) -> DataFrame:
+    """How far and how fast the water rises after each rain event of a gauge that also records stage.
+
+    The base is the last stage at or before the event's start, at most base_seconds earlier. The
+    peak is the highest stage after the start, up to after_seconds past the event's end but before
+    the next event. Events without both are absent.
+
+    Events and readings meet on (station, day), so a busy gauge is spread over its days; as dry
+    spells part the events, a day has only a few of them for each reading.
+    """
+    later = Window.partitionBy("station_id").orderBy("event_start")
+    start, until = F.col("event_start"), F.timestamp_add("SECOND", F.lit(after_seconds), F.col("event_end"))
+    earliest = F.timestamp_add("SECOND", F.lit(-base_seconds), start)
+    spans = events.select(
+        "station_id", "event_start", "event_end", "total_precip", F.lead("event_start").over(later).alias("_next")
+    )
+    by_day = spans.withColumn("_day", F.explode(F.sequence(F.to_date(earliest), F.to_date(until))))
+    stages = typed.where(F.col("stage_ft").isNotNull()).select("station_id", F.to_date("ts").alias("_day"), "ts", "stage_ft")
+    ts = F.col("ts")
+    is_base = (ts <= start) & (ts >= earliest)
+    is_peak = (ts > start) & (ts <= until) & (F.col("_next").isNull() | (ts < F.col("_next")))
+    found = by_day.join(stages, ["station_id", "_day"]).where(is_base | is_peak)
+    per_event = found.groupBy("station_id", "event_start", "event_end", "total_precip").agg(
+        F.max(F.when(is_base, F.struct("ts", "stage_ft"))).alias("_base"),
+        F.max(F.when(is_peak, F.struct("stage_ft", (-epoch_seconds("ts")).alias("_early"), "ts"))).alias("_peak"),
+    )
+    return per_event.where(F.col("_base").isNotNull() & F.col("_peak").isNotNull()).select(
+        "station_id",
+        "event_start",
+        "event_end",
+        "total_precip",
+        F.col("_base.stage_ft").alias("base_stage"),
+        F.col("_peak.stage_ft").alias("peak_stage"),
+        F.col("_peak.ts").alias("peak_ts"),
+        (F.col("_peak.stage_ft") - F.col("_base.stage_ft")).alias("rise_ft"),
+        seconds_between("event_start", "_peak.ts").alias("seconds_to_peak"),
+    )
+
+
 def out_of_range_values(typed: DataFrame) -> DataFrame:
     """Non-null metric values per station and metric, and how many fall outside the plausible range."""
     long = _unpivot_metrics(typed.select("station_id", *METRICS), ["station_id"]).where(F.col("value").isNotNull())

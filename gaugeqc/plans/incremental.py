@@ -12,14 +12,18 @@ from gaugeqc.operators.joins import attach_totals
 from gaugeqc.session import join_path, scratch_path
 from gaugeqc.sources.sinks import write_table
 from gaugeqc.sources.tables import read_table
-from gaugeqc.streaming.merge import incremental_merge
+from gaugeqc.streaming.merge import apply_batches, compact_batches, read_batches
 
 
 def incremental_merge_readings_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the readings table as batches of consecutive load days to a new clean table."""
-    return incremental_merge(
-        spark, scratch_path(spark, "merge"), read_table(spark, folder, "readings"), read_table(spark, folder, "alias_rules")
-    )
+    """Apply the readings table, one batch per load day, to a new clean table; apply the last day again."""
+    path = scratch_path(spark, "merge")
+    readings, rules = read_table(spark, folder, "readings"), read_table(spark, folder, "alias_rules")
+    apply_batches(spark, path, readings, rules)
+    compact_batches(spark, path)
+    last = attach_totals(readings, readings.agg(F.to_date(F.max("loaded_at")).alias("_last")))
+    apply_batches(spark, path, last.where(F.to_date("loaded_at") == F.col("_last")).drop("_last"), rules)
+    return read_batches(spark, path)
 
 
 def add_new_exports(readings: DataFrame, lines: DataFrame, repairs: DataFrame, rules: DataFrame, out_dir: str) -> DataFrame:

@@ -49,6 +49,10 @@ def interpolate_short_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
     return H.interpolate_short_gaps(clean_from(spark, folder))
 
 
+def regular_series_job(spark: SparkSession, folder: str) -> DataFrame:
+    return H.regular_series(H.interpolate_short_gaps(clean_from(spark, folder)))
+
+
 def excluded_days_job(spark: SparkSession, folder: str) -> DataFrame:
     return H.excluded_days(G.classified_gaps(clean_from(spark, folder)))
 

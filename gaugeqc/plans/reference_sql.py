@@ -553,3 +553,63 @@ m AS (
   FROM interp GROUP BY 1, 2
 )
 SELECT *, round(100.0 * filled_readings / (observed_readings + filled_readings), 1) AS pct_filled FROM m"""
+
+REGULAR_SERIES_SQL = "WITH " + _INTERP_BODY + f""",
+cuts AS (SELECT *, lag(ts) OVER (PARTITION BY station_id ORDER BY ts) AS before FROM interp),
+parts AS (
+  SELECT *, 1 + sum(CASE WHEN {_secs('before', 'ts')} > 86400 THEN 1 ELSE 0 END)
+             OVER (PARTITION BY station_id ORDER BY ts) AS segment,
+         time_bucket(INTERVAL 900 SECOND, ts + INTERVAL 450 SECOND) AS slot
+  FROM (SELECT * EXCLUDE (before), coalesce(before, ts) AS before FROM cuts)
+),
+best AS (
+  SELECT * FROM parts
+  QUALIFY row_number() OVER (PARTITION BY station_id, segment, slot
+                             ORDER BY is_interpolated, abs({_secs('slot', 'ts')}), ts) = 1
+),
+grid AS (
+  SELECT station_id, segment, unnest(generate_series(min(slot), max(slot), INTERVAL 900 SECOND)) AS slot
+  FROM best GROUP BY 1, 2
+)
+SELECT g.station_id, CAST(g.segment AS BIGINT) AS segment, g.slot,
+       CASE WHEN b.ts IS NULL THEN 'missing' WHEN b.is_interpolated THEN 'filled' ELSE 'observed' END AS status,
+       """ + ", ".join(f"b.{m}" for m in METRIC_COLS) + """
+FROM grid g LEFT JOIN best b USING (station_id, segment, slot)"""
+
+STORM_STAGE_RESPONSE_SQL = "WITH events AS (" + RAIN_EVENTS_SQL + "), " + TYPED_CTE + f""",
+spans AS (SELECT *, lead(event_start) OVER (PARTITION BY station_id ORDER BY event_start) AS next_start FROM events),
+stages AS (SELECT station_id, ts, stage_ft FROM typed WHERE stage_ft IS NOT NULL),
+base AS (
+  SELECT e.station_id, e.event_start, arg_max(s.stage_ft, s.ts) AS base_stage
+  FROM spans e JOIN stages s ON s.station_id = e.station_id
+    AND s.ts BETWEEN e.event_start - INTERVAL 21600 SECOND AND e.event_start
+  GROUP BY 1, 2
+),
+peak AS (
+  SELECT e.station_id, e.event_start, e.event_end, e.total_precip, s.stage_ft AS peak_stage, s.ts AS peak_ts
+  FROM spans e JOIN stages s ON s.station_id = e.station_id AND s.ts > e.event_start
+    AND s.ts <= e.event_end + INTERVAL 86400 SECOND AND (e.next_start IS NULL OR s.ts < e.next_start)
+  QUALIFY row_number() OVER (PARTITION BY e.station_id, e.event_start ORDER BY s.stage_ft DESC, s.ts) = 1
+)
+SELECT p.station_id, p.event_start, p.event_end, p.total_precip, b.base_stage, p.peak_stage, p.peak_ts,
+       p.peak_stage - b.base_stage AS rise_ft, {_secs('p.event_start', 'p.peak_ts')} AS seconds_to_peak
+FROM peak p JOIN base b USING (station_id, event_start)"""
+
+# For every instant at which a row of a station and time landed, the row kept among those landed by then.
+CLEAN_READINGS_HISTORY_SQL = "WITH " + ALIASED_CTE + """,
+landed AS (SELECT DISTINCT *, CASE WHEN ts IS NULL THEN timestamp END AS text FROM aliased),
+instants AS (SELECT DISTINCT station_id, ts, text, loaded_at AS instant FROM landed),
+kept AS (
+  SELECT i.instant, l.* FROM instants i JOIN landed l ON l.station_id = i.station_id
+    AND l.ts IS NOT DISTINCT FROM i.ts AND l.text IS NOT DISTINCT FROM i.text AND l.loaded_at <= i.instant
+  QUALIFY row_number() OVER (PARTITION BY i.station_id, i.ts, i.text, i.instant
+                             ORDER BY l.source_file, l.line_no, l.loaded_at) = 1
+),
+versions AS (
+  SELECT * FROM kept QUALIFY row_number() OVER (PARTITION BY station_id, ts, text, source_file, line_no, loaded_at
+                                                ORDER BY instant) = 1
+)
+SELECT station_id, station_name, station_type, has_rain_gauge, timestamp, ts, source_file, line_no, loaded_at,
+       stage_ft, flow_cfs, precipitation_in, h2o_temperature_c, quality, instant AS valid_from,
+       lead(instant) OVER (PARTITION BY station_id, ts, text ORDER BY instant) AS valid_to
+FROM versions"""

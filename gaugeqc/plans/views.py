@@ -9,12 +9,15 @@ from gaugeqc.operators import calendar as C
 from gaugeqc.operators import diagnostics as D
 from gaugeqc.operators import gaps as G
 from gaugeqc.operators import history as Hs
+from gaugeqc.operators import local_time as LT
 from gaugeqc.operators import profile as P
 from gaugeqc.operators import series as S
 from gaugeqc.functions import hours_from_tenths
 from gaugeqc.operators.clean import clean_readings, typed_readings
 from gaugeqc.operators.joins import attach_totals
 from gaugeqc.plans.base import aliased_from, clean_from
+from gaugeqc.session import join_path, scratch_path
+from gaugeqc.sources.sinks import write_table
 from gaugeqc.sources.tables import read_table
 
 
@@ -181,6 +184,21 @@ def repeated_rows_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     return D.repeated_rows_audit(read_table(spark, folder, "readings"))
 
 
+def storm_stage_response_job(spark: SparkSession, folder: str) -> DataFrame:
+    typed = _typed(spark, folder)
+    return S.storm_stage_response(S.rain_events(typed), typed)
+
+
+def local_readings_to_utc_job(spark: SparkSession, folder: str) -> DataFrame:
+    return LT.local_readings_to_utc(read_table(spark, folder, "local_readings"), read_table(spark, folder, "station_zones"))
+
+
+def clean_readings_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the history table and return it."""
+    history = Hs.clean_readings_history(read_table(spark, folder, "readings"), read_table(spark, folder, "alias_rules"))
+    return write_table(history, join_path(scratch_path(spark, "history"), "readings"))
+
+
 def clock_change_artifacts_job(spark: SparkSession, folder: str) -> DataFrame:
     aliased = aliased_from(spark, folder)
     return D.clock_change_artifacts(aliased, G.gap_intervals(clean_from(spark, folder)))

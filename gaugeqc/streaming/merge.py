@@ -1,25 +1,25 @@
-"""Keep-first upserts into a clean readings table stored as Parquet, partitioned by month.
+"""Keep-first upserts into clean readings tables stored as Parquet.
 
 Keep-first is a minimum per key under a total order (source_file, line_no,
 loaded_at), so merging is associative, commutative and idempotent: merging a batch
 twice, or several batches at once, gives the same table as merging them one by one.
-Every merge only reads and rewrites the month partitions its batch touches (late
-rows touch a few old months, fresh rows the current one), never the whole table.
+The streams merge into a table partitioned by month of reading time, and rewrite only the
+months a batch touches. Daily deliveries go into a table partitioned by load day instead: a day
+is written once, and keys that several days hold are settled when the table is read or compacted.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeqc.config import CLEAN_COLUMNS
-from gaugeqc.operators.clean import clean_readings, dedup_keep_first
+from gaugeqc.operators.clean import aliased_readings, clean_readings, dedup_keep_first
 from gaugeqc.session import checkpoint_dir
 from gaugeqc.sources.sinks import read_versions, write_table
 
 MONTH = "ts_month"
+LOAD_DAY = "load_day"
 # Month partition of rows whose time is unreadable.
 NO_TIME_MONTH = "0001-01-01"
 
@@ -66,29 +66,27 @@ def merge_batch(spark: SparkSession, path: str, batch: DataFrame, rules: DataFra
     return merge_clean_rows(spark, path, clean_readings(batch, rules))
 
 
-def load_day(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("_load_day", F.to_date("loaded_at"))
+def apply_batches(spark: SparkSession, path: str, readings: DataFrame, rules: DataFrame) -> None:
+    """Merge landed readings into the table at path, one batch for each day of loaded_at.
+
+    A day's batch is stored as a partition of its own, reduced to its first row per key, and
+    read_batches settles keys that several days hold. So merging a day costs one write of that day,
+    however long the history, and one call may apply any number of days. A batch is all that
+    landed on its day: applying it again puts the same rows in the same place.
+    """
+    rows = aliased_readings(readings, rules).withColumn(LOAD_DAY, F.to_date("loaded_at"))
+    ordered = dedup_keep_first(rows, LOAD_DAY).hint("rebalance", LOAD_DAY).sortWithinPartitions(LOAD_DAY, "station_id", "ts")
+    write_table(ordered, path, [LOAD_DAY], update=True)
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """The clean table that all batches at path make together."""
+    return dedup_keep_first(read_versions(spark, path)).select(*CLEAN_COLUMNS)
 
 
-def incremental_merge(
-    spark: SparkSession, path: str, readings: DataFrame, rules: DataFrame, rounds: int = 4
-) -> DataFrame:
-    """Apply the readings as daily batches (by calendar day of loaded_at) in day order.
+def compact_batches(spark: SparkSession, path: str) -> None:
+    """Drop rows that another day's row has replaced, so readers no longer meet them.
 
-    Consecutive pending days are merged together in at most `rounds` merges; this is
-    the same table as merging each day on its own, because keep-first merging is
-    associative and idempotent, at a fraction of the job count. Returns the table.
+    Every row stays with its day, so batches can still be applied again afterwards.
     """
-    days = load_day(readings)
-    bounds = days.agg(F.min("_load_day").alias("a"), F.max("_load_day").alias("b")).first()
-    if bounds["a"] is None:
-        raise ValueError("no readings to merge")
-    span = (bounds["b"] - bounds["a"]).days + 1
-    step = max(1, -(-span // rounds))
-    start = bounds["a"]
-    while start <= bounds["b"]:
-        end = start + dt.timedelta(days=step)
-        batch = days.where((F.col("_load_day") >= F.lit(start)) & (F.col("_load_day") < F.lit(end))).drop("_load_day")
-        merge_batch(spark, path, batch, rules)
-        start = end
-    return read_clean_table(spark, path)
+    write_table(dedup_keep_first(read_versions(spark, path)).hint("rebalance", LOAD_DAY), path, [LOAD_DAY])

@@ -15,7 +15,7 @@ from gaugeqc.operators.ingest import ingest_exports
 from gaugeqc.sources.sinks import read_versions
 from gaugeqc.streaming.exports_stream import LINE_SCHEMA, start_export_stream
 from gaugeqc.streaming.gap_monitor import process_readings_batch, read_gaps, start_gap_monitor
-from gaugeqc.streaming.merge import incremental_merge, load_day, merge_batch, read_clean_table
+from gaugeqc.streaming.merge import apply_batches, compact_batches, read_batches, read_clean_table
 from tests.test_ingest import EXPORTS, REPAIRS, RULES, export_lines_of
 
 READINGS_SCHEMA = (
@@ -52,16 +52,26 @@ def _readings(spark):
     return spark.createDataFrame(rows, READINGS_SCHEMA)
 
 
-def test_incremental_merge_equals_full_clean(spark, tmp_path):
+def test_daily_batches_make_the_clean_table(spark, tmp_path):
     readings, rules = _readings(spark), _rules(spark)
+    by_day = {day: readings.where(F.dayofmonth("loaded_at") == day) for day in (1, 2, 3, 4)}
+    one_by_one, at_once = str(tmp_path / "days"), str(tmp_path / "history")
+    landed = readings.limit(0)
+    for batch in by_day.values():
+        apply_batches(spark, one_by_one, batch, rules)
+        landed = landed.unionByName(batch)
+        assert _same(read_batches(spark, one_by_one), clean_readings(landed, rules), CLEAN_COLUMNS)
+    apply_batches(spark, at_once, readings, rules)
+    assert read_versions(spark, at_once).select("load_day").distinct().count() == 4
+    # Compacting, and applying any batch again before or after it, change nothing.
     expected = clean_readings(readings, rules)
-    daily = incremental_merge(spark, str(tmp_path / "daily"), readings, rules, rounds=100)
-    grouped = incremental_merge(spark, str(tmp_path / "grouped"), readings, rules, rounds=2)
-    assert _same(daily, expected, CLEAN_COLUMNS) and _same(grouped, expected, CLEAN_COLUMNS)
-    # Re-applying a batch changes nothing.
-    last = load_day(readings).where(F.col("_load_day") == dt.date(2024, 1, 4)).drop("_load_day")
-    merge_batch(spark, str(tmp_path / "daily"), last, rules)
-    assert _same(read_clean_table(spark, str(tmp_path / "daily")), expected, CLEAN_COLUMNS)
+    for path in (one_by_one, at_once):
+        apply_batches(spark, path, by_day[1], rules)
+        compact_batches(spark, path)
+        assert read_versions(spark, path).count() == expected.count()
+        apply_batches(spark, path, by_day[4], rules)
+        apply_batches(spark, path, by_day[1], rules)
+        assert _same(read_batches(spark, path), expected, CLEAN_COLUMNS)
 
 
 def _land(spark, df, folder, i):
