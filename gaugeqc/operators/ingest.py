@@ -162,25 +162,30 @@ def bind_fields(records: DataFrame, headers: DataFrame) -> DataFrame:
     return joined.select("source_file", "line_no", *cols, extra.alias("extra"))
 
 
-def ingest_exports(lines: DataFrame, repairs: DataFrame, keep_extra: bool = False) -> DataFrame:
+def ingest_exports(
+    lines: DataFrame, repairs: DataFrame, keep_extra: bool = False, records: DataFrame | None = None
+) -> DataFrame:
     """Land export lines into the wide table with station attributes from each file name.
 
-    With keep_extra, cells without a column of their own come along in `extra`.
+    With keep_extra, cells without a column of their own come along in `extra`. records are those
+    of decode_records unless given.
     """
     csv = csv_files_only(lines)
     headers = repair_headers(csv, repairs)
-    bound = bind_fields(decode_records(csv), headers)
+    bound = bind_fields(decode_records(csv) if records is None else records, headers)
     catalog = export_catalog(csv)
     return bound.join(catalog, "source_file").select(*INGEST_COLUMNS, *["extra"] * keep_extra)
 
 
-def load_manifest(lines: DataFrame, repairs: DataFrame) -> DataFrame:
+def load_manifest(lines: DataFrame, repairs: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """One row per export file: identity, type, gauge flag, records kept, columns, and
-    whether the name was recognised. Header-only files show 0 rows."""
+    whether the name was recognised. Header-only files show 0 rows. records are those of
+    decode_records unless given."""
     csv = csv_files_only(lines)
     catalog = export_catalog(csv)
     headers = repair_headers(csv, repairs).select("source_file", "columns")
-    counts = decode_records(csv).groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_loaded"))
+    kept = decode_records(csv) if records is None else records
+    counts = kept.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_loaded"))
     return (
         catalog.join(headers, "source_file", "left")
         .join(counts, "source_file", "left")
@@ -278,7 +283,7 @@ def scan_exports(spark, folder: str) -> DataFrame:
             file = copy
         # Brackets and the like would otherwise be taken for patterns.
         names.append(re.sub(r"([\[\]{}*?\\])", r"\\\1", file.toString()))
-    raw = spark.read.text(names).select(
+    raw = spark.read.text(names, lineSep="\n").select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -299,5 +304,5 @@ def scan_exports(spark, folder: str) -> DataFrame:
     return numbered.select(
         F.regexp_replace(name, f"^{_COPIED}(?=[_.])", "").alias("source_file"),
         (F.col("_offset") + F.col("_pos")).cast("long").alias("line_no"),
-        clean_line().alias("line"),
+        "line",
     )

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeqc.config import CLEAN_COLUMNS
 from gaugeqc.operators import ingest as I
+from gaugeqc.functions import strip_ws
 from gaugeqc.operators.clean import clean_readings
+from gaugeqc.operators.quoted_records import quoted_records
 from gaugeqc.session import join_path, scratch_path
 from gaugeqc.sources.sinks import write_table
 from gaugeqc.sources.tables import read_table
@@ -52,6 +54,52 @@ def load_readings(
     return write_table(ordered, join_path(out_dir, "readings"), [MONTH]).select(*CLEAN_COLUMNS)
 
 
+def load_export_folder(
+    folder: str, repairs: DataFrame, rules: DataFrame, out_dir: str, loaded_at: dt.datetime | None = None
+) -> DataFrame:
+    """Load the *.csv files of a folder as load_readings does, with line breaks in quoted fields.
+
+    Besides the clean columns, the written table has a column for every other header name found and
+    for every surplus position (extra_N). `extra` lists the same cells as name and value, in the
+    order of the row's file. A header column named like a clean column gets the suffix _in_file.
+    A file with two header names that normalise alike stops the load before anything is replaced.
+    """
+    spark = repairs.sparkSession
+    lines = I.scan_exports(spark, folder)
+    headers = I.repair_headers(lines, repairs)
+    named = F.filter("columns", lambda name: name != "")
+    twice = headers.where(F.size(F.array_distinct(named)) < F.size(named)).select(F.min("source_file")).first()[0]
+    if twice is not None:
+        raise ValueError(f"two header names of {twice} are the same once normalised")
+    scratch = join_path(scratch_path(spark, "records"), "records")
+    kept = quoted_records(lines).where((F.col("line_no") > 1) & (strip_ws(F.get("fields", F.lit(0))) != ""))
+    kept.write.parquet(scratch)
+    kept = spark.read.parquet(scratch)
+    if kept.isEmpty():
+        raise ValueError(f"no records in the *.csv files of {folder}; the existing table is left unchanged")
+    # Every record of a file gets the width of its widest one, so all of them have the same extra cells.
+    widest = kept.groupBy("source_file").agg(F.max(F.size("fields")).alias("_width"))
+    missing = F.array_repeat(F.lit(""), F.col("_width") - F.size("fields"))
+    padded = kept.join(widest, "source_file").select("source_file", "line_no", F.concat("fields", missing).alias("fields"))
+    landed = stamp_load(I.ingest_exports(lines, repairs, True, padded), loaded_at or dt.datetime.now(dt.timezone.utc))
+    clean = with_month(clean_readings(landed, rules, keep=("extra",)))
+
+    joined = widest.join(headers, "source_file")
+    surplus = F.transform(F.sequence(F.lit(0), F.col("_width") - 1), lambda i: F.concat(F.lit("extra_"), i.cast("string")))
+    names = joined.select(F.explode(F.concat("columns", F.slice(surplus, F.size("columns") + 1, F.col("_width")))).alias("name"))
+    found = sorted(row["name"] for row in names.distinct().collect())
+    taken = (*clean.columns, "version")
+
+    def cell(name: str) -> Column:
+        value = F.get(F.filter("extra", lambda c: c["name"] == name), F.lit(0))["value"]
+        return value.alias(f"{name}_in_file" if name in taken else name)
+
+    wide = clean.select("*", *[cell(name) for name in found if name not in (*I.RECORD_COLUMNS, "")])
+    write_table(I.load_manifest(lines, repairs, kept), join_path(out_dir, "manifest"))
+    ordered = wide.hint("rebalance", MONTH, "station_id").sortWithinPartitions(MONTH, "station_id", "ts")
+    return write_table(ordered, join_path(out_dir, "readings"), [MONTH])
+
+
 def load_readings_job(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "load")
     return load_readings(
