@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import functools
+import operator
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeqc.config import CLEAN_COLUMNS, DEFAULT_POLICY, GapPolicy
+from gaugeqc.config import CLEAN_COLUMNS, DEFAULT_POLICY, METRICS, GapPolicy
 from gaugeqc.functions import minutes_tenths, round_tenths, seconds_between
 from gaugeqc.operators.clean import aliased_readings, clean_readings
 from gaugeqc.operators.gaps import GAP_COLUMNS, gap_intervals, score_gaps
+from gaugeqc.operators.handling import gap_policy_rollup
 from gaugeqc.operators.sequence import running_total, with_previous
 
 
@@ -96,6 +100,58 @@ def clean_readings_history(readings: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def rollup_revisions(history: DataFrame, policy: GapPolicy = DEFAULT_POLICY) -> DataFrame:
+    """What each month's deliveries changed in the published daily rollup: days new, revised or withdrawn.
+
+    history: rows of clean_readings_history, as a stored table, since it is read several times.
+    A month's edition is the rollup of what had landed by its end. Numbers within a billionth of
+    each other count as equal.
+
+    A day's figures depend on its own readings and on the nearest ones before and after it. A
+    station and time never disappears once it has landed, so an edition is computed only for days
+    that got readings in that month and their neighbours, not for the whole history each time.
+    """
+    live = history.where(F.col("ts").isNotNull()).select(
+        "station_id", "station_type", "ts", *METRICS, "quality", F.to_date("ts").alias("day"),
+        F.trunc("valid_from", "month").alias("since"), F.trunc("valid_to", "month").alias("until"),
+    ).where(F.col("until").isNull() | (F.col("until") > F.col("since")))
+    changed = live.select("station_id", "day", F.col("since").alias("month"), F.lit(True).alias("changed")).distinct()
+    first = changed.groupBy("station_id", "day").agg(F.min("month").alias("first"))
+    days = first.join(changed.select("station_id", "month").distinct(), "station_id").where(F.col("month") >= F.col("first"))
+    edition = Window.partitionBy("station_id", "month").orderBy("day")
+
+    def here_or_next_to(flag: str) -> Column:
+        beside = [F.col(flag), F.lag(flag).over(edition), F.lead(flag).over(edition)]
+        return functools.reduce(operator.or_, [F.coalesce(c, F.lit(False)) for c in beside])
+
+    key = ["station_id", "day", "month"]
+    days = days.join(changed, key, "left").withColumn("affected", here_or_next_to("changed"))
+    days = days.withColumn("needed", here_or_next_to("affected")).where("needed").select(*key, "affected")
+    rows = live.join(days, ["station_id", "day"]).where(
+        (F.col("month") >= F.col("since")) & (F.col("until").isNull() | (F.col("month") < F.col("until")))
+    )
+    # Each edition of a station is a series of its own.
+    series = rows.withColumn("station_id", F.struct("station_id", "month"))
+    rollup = gap_policy_rollup(series, policy)
+    values = [c for c in rollup.columns if c not in ("station_id", "day")]
+    figures = rollup.select("station_id.station_id", "day", "station_id.month", F.struct(*values).alias("now"))
+    in_time = Window.partitionBy("station_id", "day").orderBy("month")
+    both = days.where("affected").join(figures, key, "left").withColumn("before", F.lag("now").over(in_time))
+
+    def differs(name: str) -> Column:
+        a, b = F.col(f"now.{name}"), F.col(f"before.{name}")
+        return F.coalesce(F.abs(a - b) > F.greatest(F.abs(a), F.abs(b)) * 1e-9, a.isNull() != b.isNull())
+
+    change = (
+        F.when(F.col("before").isNull() & F.col("now").isNotNull(), "new")
+        .when(F.col("before").isNotNull() & F.col("now").isNull(), "withdrawn")
+        .when(functools.reduce(operator.or_, map(differs, values)), "revised")
+    )
+    return both.withColumn("change", change).where(F.col("change").isNotNull()).select(
+        "month", "station_id", "day", "change", *[F.col(f"now.{name}") for name in values]
+    )
+
+
 def midpoint_of_loads(readings: DataFrame) -> DataFrame:
     """One row, as_of: the instant halfway between the first and last load of the table."""
     return readings.agg(

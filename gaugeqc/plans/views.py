@@ -199,6 +199,10 @@ def clean_readings_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(history, join_path(scratch_path(spark, "history"), "readings"))
 
 
+def rollup_revisions_job(spark: SparkSession, folder: str) -> DataFrame:
+    return Hs.rollup_revisions(clean_readings_history_job(spark, folder))
+
+
 def clock_change_artifacts_job(spark: SparkSession, folder: str) -> DataFrame:
     aliased = aliased_from(spark, folder)
     return D.clock_change_artifacts(aliased, G.gap_intervals(clean_from(spark, folder)))
