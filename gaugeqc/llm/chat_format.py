@@ -93,8 +93,8 @@ def format_conversations(
 
     loss_bytes lists the byte ranges of text that hold what trained_role said, without the
     template. A conversation is one row (part 0) unless it is longer than part_bytes; then it
-    continues in further parts, cut between turns, so no conversation has to fit in memory.
-    Turns follow `turn`, ties role and text; a null role or text is empty, repeated rows are
+    continues in further parts, cut where a batch of turns ends, so no conversation has to fit in memory.
+    Turns follow `turn`, null first, ties role and text; a null role or text is empty, repeated rows are
     repeated turns, and rows without conv_id form one conversation.
     """
 

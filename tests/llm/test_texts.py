@@ -103,7 +103,17 @@ def test_archive_keeps_each_payload_once_and_gives_records_back(spark, folder):
     assert back[1].url == "http://a/?x=1%0D%0AX: y" and bytes(back[5].payload).decode() == pages[4][2]
 
 
-def test_conversations_come_back_unchanged(spark):
+@pytest.fixture
+def small_batches(spark):
+    """Arrow batches of a few rows, so that conversations go on from one to the next."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "16")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_conversations_come_back_unchanged(spark, small_batches):
     rng = random.Random(6)
     # Made up: texts full of the template's own control strings.
     marks = ["<turn>", "</turn>", "\\", "\n", "n", "é", "### Assistant:", "<", "user"]
