@@ -2,7 +2,7 @@
 
 Documents that overlap are found by the lines they share, then aligned pair by pair with a
 patience diff: lines that occur once in both are anchors, and what joins them into common blocks
-follows. A common block goes from the document with the larger id, so its first copy always stays.
+follows. Blocks in another order are looked up. A common block goes from the document with the larger id, so its first copy always stays.
 """
 
 from __future__ import annotations
@@ -96,17 +96,50 @@ def patience_blocks(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
     return [tuple(block) for block in blocks]
 
 
+def line_runs(lines: np.ndarray, offsets: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the shortest runs of lines with least_words words: one from each line on, one up to each.
+
+    No run leaves its text. Together they hold every line of every longer run.
+    """
+    words = np.concatenate([[0], np.cumsum(lines & _MOST_WORDS)])
+    each = np.arange(len(lines))
+    starts = np.concatenate([each, np.searchsorted(words, words[1:] - least_words, "right") - 1])
+    ends = np.concatenate([np.searchsorted(words, words[:-1] + least_words), each + 1])
+    text = np.tile(np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)), 2)
+    inside = (starts >= offsets[text]) & (ends <= offsets[text + 1])
+    return np.divmod(np.unique(starts[inside] * (len(lines) + 1) + ends[inside]), len(lines) + 1)
+
+
+def _keyed_runs(lines: list[int], least_words: int) -> Iterator[tuple[int, int, int]]:
+    """Hash, start and end of the shortest runs of one text, in order."""
+    array = np.array(lines, np.int64)
+    runs = line_runs(array, np.array([0, len(array)]), least_words)
+    return zip(*(x.tolist() for x in (span_hashes(array, *runs), *runs)))
+
+
 def repeats(a: list[int], b: list[int], least_words: int) -> Iterator[tuple[int, int]]:
-    """Blocks of b, as start and end, that a has too. What stands in another order is found by aligning the rest again."""
-    b, more = [*b], True
-    while more:
-        more = False
-        for _, start, size in patience_blocks(a, b):
-            if sum(line & _MOST_WORDS for line in b[start : start + size]) >= least_words:
-                yield start, start + size
-                b[start : start + size] = [None] * size
-                more = True
-        more = more and not set(a).isdisjoint(b)
+    """Blocks of b, as start and end, that a has too, in whatever order.
+
+    Aligning finds those that stand in the order of a. Where it leaves a line that a has, the
+    runs of b are looked up among those of a, so no common run of least_words words stays.
+    """
+    left = np.ones(len(b), np.int64)
+    for _, start, size in patience_blocks(a, b):
+        if sum(line & _MOST_WORDS for line in b[start : start + size]) >= least_words:
+            yield start, start + size
+            left[start : start + size] = 0
+    held = set(a)
+    if not any(b[i] & _MOST_WORDS and b[i] in held for i in np.flatnonzero(left).tolist()):
+        return
+    place = {key: start for key, start, _ in _keyed_runs(a, least_words)}
+    left, done = [0, *np.cumsum(left).tolist()], 0
+    for key, start, end in _keyed_runs(b, least_words):
+        if key in place and end > done and left[end] > left[max(start, done)]:
+            shift = place[key] - start
+            while end < len(b) and end + shift < len(a) and a[end + shift] == b[end]:
+                end += 1
+            yield start, end
+            done = end
 
 
 def _read_lines(documents: DataFrame) -> DataFrame:

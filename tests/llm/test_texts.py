@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gaugeqc.llm.chat_format import conversation_digests, format_conversations, read_turns
 from gaugeqc.llm.language_id import identify_languages, train_models
 from gaugeqc.llm.license_scan import BASE_PHRASES, NOTICES, licence_labels
-from gaugeqc.llm.line_dedup import patience_blocks, remove_repeated_lines
+from gaugeqc.llm.line_dedup import patience_blocks, remove_repeated_lines, repeats
 from gaugeqc.llm.warc_archive import archive_pages, read_records, restore_records, write_archive
 
 LONG = [" ".join(f"{name}{i}" for i in range(12)) for name in ("alpha", "beta", "gamma", "delta")]
@@ -41,6 +41,25 @@ def test_patience_blocks_are_common_and_in_order(seed):
     assert patience_blocks(a, a) == ([(0, 0, len(a))] if a else [])
 
 
+def test_a_long_line_is_found_behind_a_short_one_in_another_order():
+    short, long = 256 + 1, 512 + 12  # the last eight bits count the words
+    assert [*repeats([short, long], [long, 768 + 1, short], 10)] == [(0, 1)]
+    assert [*repeats([256, long], [long, 768 + 1, 256], 10)] == [(0, 1)]
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_repeats_cover_all_common_runs(seed):
+    rng = random.Random(seed)
+    lines = [256 * i + rng.choice([0, 1, 3, 4, 12]) for i in range(1, 9)]
+    a, b = ([rng.choice(lines) for _ in range(rng.randint(0, 25))] for _ in range(2))
+    runs = [(i, j) for i in range(len(b)) for j in range(i + 1, len(b) + 1) if sum(x % 256 for x in b[i:j]) >= 10]
+    common = [(i, j) for i, j in runs if any(a[k : k + j - i] == b[i:j] for k in range(len(a)))]
+    got = [*repeats(a, b, 10)]
+    assert set(got) <= set(common)
+    # Lines without words may stay at the edge of a block.
+    assert {k for i, j in common for k in range(i, j) if b[k] % 256} == {k for i, j in got for k in range(i, j) if b[k] % 256}
+
+
 def test_licence_places_match_a_plain_search(make):
     rng = random.Random(2)
     words = sorted({w for t in (*BASE_PHRASES, *NOTICES) for w in t.split()}) + ["é", "x"]
