@@ -153,19 +153,37 @@ def _read_lines(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, lines array<long>")
 
 
-def _overlapping_pairs(lines: DataFrame, rare: int) -> DataFrame:
+def _read_runs(lines: DataFrame, least_words: int) -> DataFrame:
+    """Hashes (doc_id, run) of the shortest runs of lines with least_words words that start and end with a word."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column("lines")
+            hashes, offsets = column.flatten().to_numpy(), column.offsets.to_numpy().astype(np.int64)
+            starts, ends = line_runs(hashes, offsets - offsets[0], least_words)
+            worded = (hashes[starts] & _MOST_WORDS > 0) & (hashes[ends - 1] & _MOST_WORDS > 0)
+            starts, ends = starts[worded], ends[worded]
+            text = np.searchsorted(offsets - offsets[0], starts, "right") - 1
+            keys = span_hashes(hashes, starts, ends).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text)), pa.array(keys)], ["doc_id", "run"])
+
+    return lines.select("doc_id", "lines").mapInArrow(run, "doc_id long, run long")
+
+
+def _overlapping_pairs(lines: DataFrame, least_words: int, rare: int) -> DataFrame:
     """Pairs (earlier, later) of documents that share lines, in number proportional to the lines.
 
-    A line of up to `rare` documents pairs all of them; a more frequent one pairs each with the
-    first document that has it.
+    A line of up to `rare` documents pairs all of them. Each run of lines with least_words words
+    pairs its documents with the first one that has it, so a block is found however frequent its lines are.
     """
+    runs = _read_runs(lines, least_words)
+    firsts = runs.groupBy("run").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")).where("earlier < last")
+    blocks = runs.join(firsts, "run").where("earlier < doc_id").select("earlier", F.col("doc_id").alias("later"))
     held = lines.select("doc_id", F.explode(F.array_distinct("lines")).alias("line")).where(F.col("line").bitwiseAND(_MOST_WORDS) > 0)
-    shared = held.groupBy("line").agg(F.count("*").alias("holders"), F.min("doc_id").alias("earlier")).where("holders > 1")
-    held = held.join(shared, "line")
-    frequent = held.where((F.col("holders") > rare) & (F.col("doc_id") > F.col("earlier"))).select("earlier", F.col("doc_id").alias("later"))
-    groups = held.where(F.col("holders") <= rare).groupBy("line").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
+    shared = held.groupBy("line").agg(F.count("*").alias("holders")).where(F.col("holders").between(2, rare))
+    groups = held.join(shared, "line").groupBy("line").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
     pairs = groups.select("ids", F.explode("ids").alias("earlier")).select("earlier", F.explode("ids").alias("later")).where("earlier < later")
-    return frequent.unionByName(pairs).distinct()
+    return blocks.unionByName(pairs).distinct()
 
 
 def _align(least_words: int):
@@ -198,7 +216,7 @@ def repeated_blocks(documents: DataFrame, folder: str, least_words: int = 10, ra
         "doc_id", "earlier", F.lit(0).cast("long").alias("start"), F.size("lines").cast("long").alias("end")
     )
     lines = lines.where("doc_id = earlier").select("doc_id", "lines")
-    pairs = _overlapping_pairs(lines, rare)
+    pairs = _overlapping_pairs(lines, least_words, rare)
     side = lambda name: lines.select(F.col("doc_id").alias(name), F.col("lines").alias(f"{name}_lines"))
     both = pairs.join(side("earlier"), "earlier").join(side("later"), "later").select("earlier", "later", "earlier_lines", "later_lines")
     return copies.unionByName(both.mapInArrow(_align(least_words), "doc_id long, earlier long, start long, end long"))

@@ -30,6 +30,15 @@ def test_repeated_blocks_go_from_the_later_document(make, folder):
     assert got[3].repeated == texts[3]
 
 
+def test_a_block_of_frequent_short_lines_is_found(make, folder):
+    lines = "1 2 3 4 5 6", "7 8 9 10 11 12"
+    # The first documents with either line don't have both in a row.
+    texts = [*lines, *("\nx\n".join(lines) for _ in range(10)), "\n".join(["y", *lines]), "\n".join(["z", *lines])]
+    texts[2:12] = [f"{text}\n{i}" for i, text in enumerate(texts[2:12])]
+    got = {r.doc_id: r for r in remove_repeated_lines(make(texts), folder).collect()}
+    assert (got[13].text, got[13].repeats_of, got[12].text) == ("z", [12], texts[12])
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_patience_blocks_are_common_and_in_order(seed):
     rng = random.Random(seed)
