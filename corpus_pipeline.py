@@ -36,9 +36,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of 2048 tokens."""
+    """Tokenise the documents and pack them, with their token ids, into sequences of 2048 tokens."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack_documents(docs, path, scratch_path(spark, "packing"))
+    return packing.pack_documents(docs, path, scratch_path(spark, "packing"), keep_ids=True)
 
 
 STAGES = [

@@ -137,7 +137,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         return pd.DataFrame({"sequence_id": sequences[at] + rank.to_numpy() - ranks[at], "offset": offsets[at]})
 
     # Ranks are counted in groups of limited size, as a third of all pieces may be equally long.
-    groups = max(histogram.values()) // _RANKS_PER_GROUP + 1
+    # Pieces that carry their ids are up to capacity times as large.
+    per_group = max(_RANKS_PER_GROUP // capacity, 1) if "ids" in pieces.columns else _RANKS_PER_GROUP
+    groups = max(histogram.values()) // per_group + 1
     pieces = pieces.withColumn("rank_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
     earlier = Window.partitionBy("length").orderBy("rank_group").rowsBetween(Window.unboundedPreceding, -1)
     sizes = pieces.groupBy("length", "rank_group").count()
