@@ -30,9 +30,10 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-equal texts."""
+    """Keep the first document of each group of near-equal texts, and one of the rows that repeat its id and text."""
     groups = jaccard_join.jaccard_join(docs, scratch_path(spark, "jaccard"))
-    return docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    left = docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti")
+    return left.withColumn("text_digest", F.md5("text")).dropDuplicates(["doc_id", "text_digest"]).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

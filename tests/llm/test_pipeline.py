@@ -12,3 +12,10 @@ def test_packed_corpus_holds_the_token_ids(spark, make, tokenizer_dir):
     encode = ByteTokenizer(f"{tokenizer_dir}/byte_bpe_50k.json").encode
     for i, text in enumerate(texts):
         assert b"".join(rows[rows.doc_id == i].ids) == encode(text or "") + np.array([1], "<u4").tobytes()
+
+
+def test_rows_landed_twice_are_kept_once(spark, make):
+    docs = make(["a river gauge reports every quarter of an hour", None, "another text"])
+    other = spark.createDataFrame([(2, "an id may stand for two texts")], docs.schema)
+    got = corpus_pipeline.keep_one_of_each_group(spark, docs.union(docs).union(other), "").collect()
+    assert sorted(map(str, got)) == sorted(map(str, docs.union(other).collect()))
