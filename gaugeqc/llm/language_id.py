@@ -154,9 +154,9 @@ def train_models(
     """Fit a model per value of lang on a bounded sample of documents (doc_id, text, lang).
 
     The sample holds about documents_per_language texts of each language, chosen by a hash of
-    doc_id, up to characters_per_document of each. A quarter of it sets the rejection limits:
-    margin times the most bits per letter that texts of that length or longer need. Texts of
-    fewer than least_letters say too little to be rejected.
+    doc_id, up to characters_per_document of each. A quarter of it, but never all texts of a
+    language, sets the rejection limits: margin times the most bits per letter that texts of that
+    length or longer need. Texts of fewer than least_letters say too little to be rejected.
     """
     labelled = documents.where("lang IS NOT NULL AND text IS NOT NULL")
     counts = labelled.groupBy("lang").agg(F.count("*").alias("documents"))
@@ -166,8 +166,11 @@ def train_models(
         "doc_id", "lang", F.left("text", F.lit(characters_per_document)).alias("text")
     ).toPandas().sort_values(["doc_id", "lang"])
     test = np.array([zlib.crc32(b"%d" % d) % 4 == 0 for d in sample["doc_id"]], bool)
-    if test.all():
-        test[:] = False
+    # The longest text of a language stays for its model if all were set aside.
+    sizes = sample["text"].str.len().to_numpy()
+    for rows in sample.groupby("lang").indices.values():
+        if test[rows].all():
+            test[rows[sizes[rows].argmax()]] = False
     languages, models = [], []
     for language, texts in sample[~test].groupby("lang")["text"]:
         points, starts, ends, _ = split_words([*texts])

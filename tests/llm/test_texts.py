@@ -109,6 +109,13 @@ def test_languages_of_held_out_texts_and_rejection(make):
     assert all(got[i].rejected for i in range(200, 204)) and got[203].lang_pred in syllables
 
 
+def test_a_language_with_one_labelled_document_gets_a_model(make):
+    texts = ["the river rises after rain", "der Fluss steigt nach dem Regen"] * 10
+    for i in range(20):
+        langs = ["en" if k != i else "de" for k in range(20)]
+        assert train_models(make(texts, lang=langs)).languages == ["de", "en"]
+
+
 def test_languages_without_any_label(make):
     models = train_models(make(["some text"], lang=[None]))
     assert [r.lang_pred for r in identify_languages(make(["some text"]), models).collect()] == ["und"]
