@@ -21,6 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gaugeqc.llm.arrow_text import slices
 from gaugeqc.llm.bpe_automaton import BYTE_CHARS
 from gaugeqc.session import scratch_path
 from gaugeqc.sources.tables import read_table
@@ -63,7 +64,7 @@ def token_pieces(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _tokenizer(tokenizer_path).encode
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encode(text.as_py() or "") + end
