@@ -29,24 +29,34 @@ BASE_PHRASES = {
 
 # The standard notices of common licences, as words, with their labels.
 NOTICES = {
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu affero"
+    " general public license as published by the free software foundation": "agpl",
     "licensed under the apache license version 2 0 the license you may not use this file except in compliance"
     " with the license you may obtain a copy of the license at": "apache",
     "redistribution and use in source and binary forms with or without modification are permitted provided that"
     " the following conditions are met": "bsd",
+    "distributed under the boost software license version 1 0": "bsl",
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
     "cc by nc 4 0": "cc-by-nc",
+    "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc",
     "cc by nc sa 4 0": "cc-by-nc-sa",
     "cc by sa 4 0": "cc-by-sa",
+    "this work is licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa",
+    "this program and the accompanying materials are made available under the terms of the eclipse public license": "epl",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general"
     " public license as published by the free software foundation": "gpl",
     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby"
     " granted provided that the above copyright notice and this permission notice appear in all copies": "isc",
+    "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser"
+    " general public license as published by the free software foundation": "lgpl",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
     " documentation files the software to deal in the software without restriction including without limitation"
     " the rights to use copy modify merge publish distribute sublicense and or sell copies of the software": "mit",
     "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was"
     " not distributed with this file you can obtain one at": "mpl",
     "this is free and unencumbered software released into the public domain": "unlicense",
+    "this software is provided as is without any express or implied warranty in no event will the authors be held"
+    " liable for any damages arising from the use of this software": "zlib",
 }
 
 
@@ -160,12 +170,13 @@ class LicenceScanner:
 
     def _chain(self, matches: list[tuple[int, int, int]]) -> list[dict]:
         chains: dict[int, list[int]] = {}  # by template: first word, end, end in the template, words covered
-        spans = []
+        spans, words = [], []
 
         def close(template: int) -> None:
             first, end, _, covered = chains.pop(template)
             if covered >= self.least_cover * self.sizes[template]:
                 spans.append({"label": self.labels[template], "start": first, "end": end, "cover": covered / self.sizes[template]})
+                words.append(covered)
 
         for end, length, state in matches:
             for template in {t for t, _ in self.automaton.ends[state] if t >= self.n_base}:
@@ -181,25 +192,35 @@ class LicenceScanner:
                 chains[template] = [end - length, end, stops[0], length]
         for template in [*chains]:
             close(template)
-        return spans
+        # Related licences share most of their wording: where spans overlap, the closest notice counts.
+        kept: list[dict] = []
+        for _, span in sorted(zip(words, spans), key=lambda s: (-s[0], -s[1]["cover"], s[1]["label"])):
+            if all(span["end"] <= other["start"] or other["end"] <= span["start"] for other in kept):
+                kept.append(span)
+        return sorted(kept, key=lambda span: span["start"])
 
 
 @functools.cache
-def _scanner(least_run: int, least_cover: float) -> LicenceScanner:
-    return LicenceScanner(BASE_PHRASES, NOTICES, least_run, least_cover)
+def _scanner(notices: tuple[tuple[str, str], ...], least_run: int, least_cover: float) -> LicenceScanner:
+    return LicenceScanner(BASE_PHRASES, dict(notices), least_run, least_cover)
 
 
-def scan_licences(documents: DataFrame, least_run: int = 3, least_cover: float = 0.6) -> DataFrame:
+def scan_licences(
+    documents: DataFrame, notices: dict[str, str] | None = None, least_run: int = 3, least_cover: float = 0.6
+) -> DataFrame:
     """Licence wording in documents (doc_id, text): doc_id, n_words, places and spans.
 
     Words are runs of digits, letters and characters beyond ASCII, with A-Z lower-cased, counted
     from 0. places are the base phrases (label, start); spans are notices of which runs of
-    least_run or more words cover least_cover or more (label, start, end, cover). A null text is
-    empty; repeated rows stay; other columns are ignored.
+    least_run or more words cover least_cover or more (label, start, end, cover). Of notices that
+    overlap, the one with the most words found counts. notices gives the label of each notice to look
+    for, written as lower-case words with single spaces; NOTICES unless given. A null text is empty;
+    repeated rows stay; other columns are ignored.
     """
+    wanted = tuple((NOTICES if notices is None else notices).items())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = _scanner(least_run, least_cover)
+        scanner = _scanner(wanted, least_run, least_cover)
         for batch in (part for whole in batches for part in slices(whole, "text")):
             hashes, offsets = word_hashes(batch.column("text"))
             by_document: dict[int, list] = {}
@@ -225,12 +246,12 @@ def scan_licences(documents: DataFrame, least_run: int = 3, least_cover: float =
     )
 
 
-def licence_labels(documents: DataFrame) -> DataFrame:
+def licence_labels(documents: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:
     """One row per document: how often and where base phrases stand, all labels, and a score.
 
     The score is 1 with a base phrase, else the largest covered share of a notice, else 0.
     """
-    scanned = scan_licences(documents)
+    scanned = scan_licences(documents, notices)
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return scanned.select(
         "doc_id",

@@ -93,6 +93,16 @@ def test_licence_notices_are_found_though_words_changed(make):
     assert 0.8 < got[0].score < 1 and got[0].spans[0].start == 1
 
 
+def test_the_closest_of_related_licences_counts(make):
+    free = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as published by the Free Software Foundation"
+    texts = [free.format(f"{kind}General Public") for kind in ("", "Lesser ", "Affero ")]
+    texts += [" ".join(texts), "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"]
+    got = licence_labels(make(texts)).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == ["gpl", "lgpl", "agpl", "agpl,gpl,lgpl", "cc-by-sa"]
+    own = licence_labels(make(["data of the river office may be used by anyone", texts[1]]), {"data of the river office may be used freely": "river"})
+    assert [r.labels for r in own.orderBy("doc_id").collect()] == ["river", ""]
+
+
 def test_languages_of_held_out_texts_and_rejection(make):
     rng = random.Random(4)
     # Invented languages: each has syllables of its own.
