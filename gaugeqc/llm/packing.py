@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -20,6 +21,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from gaugeqc.llm.arrow_text import slices
 from gaugeqc.llm.bpe_automaton import BYTE_CHARS
@@ -28,6 +30,8 @@ from gaugeqc.sources.tables import read_table
 
 # The usual split of byte-level vocabularies: contractions, words, numbers, marks, white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The split takes memory for each character of white space; longer runs of it need another encoder.
+_WHITE_SPACE = re.compile(r"\s{100000}")
 _RANKS_PER_GROUP = 1_000_000
 
 
@@ -35,6 +39,7 @@ class ByteTokenizer:
     """Token ids, as little-endian 32-bit integers, by the byte-level vocabulary of a tokenizer file."""
 
     def __init__(self, path: str):
+        self.path = path
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         to_byte = {char: byte for byte, char in BYTE_CHARS.items()}
@@ -42,7 +47,17 @@ class ByteTokenizer:
         ranks = {bytes(map(to_byte.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
         self.encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
+    @functools.cached_property
+    def plain(self) -> Tokenizer:
+        """A slower encoder with the same ids."""
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def encode(self, text: str) -> bytes:
+        if len(text) >= 100_000 and _WHITE_SPACE.search(text):
+            return np.array(self.plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 

@@ -53,6 +53,14 @@ def test_byte_tokenizer_encodes_like_the_library(tokenizer_dir):
         assert np.frombuffer(ours.encode(text or ""), "<u4").tolist() == theirs.encode(text or "", add_special_tokens=False).ids
 
 
+def test_very_long_white_space(make, folder, tokenizer_dir):
+    path = f"{tokenizer_dir}/byte_bpe_50k.json"
+    blank = " " * 2_000_000
+    lengths = {r.doc_id: r.doc_tokens for r in pack_documents(make([f"a{blank}b", f"a{blank}", "\n" * 2_000_000 + "b"]), path, folder).collect()}
+    theirs = Tokenizer.from_file(path)
+    assert lengths == {i: len(theirs.encode(t, add_special_tokens=False).ids) + 1 for i, t in enumerate([f"a{blank}b", f"a{blank}", "\n" * 2_000_000 + "b"])}
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_plan_places_every_piece_once(seed):
     rng = random.Random(seed)
