@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeqc.llm import jaccard_join, language_id, line_dedup, packing
+from gaugeqc.llm.groups import connected_components
 from gaugeqc.session import join_path, scratch_path
 from gaugeqc.sources.tables import read_table
 
@@ -30,9 +31,20 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-equal texts, and one of the rows that repeat its id and text."""
-    groups = jaccard_join.jaccard_join(docs, scratch_path(spark, "jaccard"))
-    left = docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti")
+    """Keep the first document of each group of near-equal texts, and one of the rows that repeat its id and text.
+
+    Texts are compared as they are now and as the documents table has them: once the lines that a near
+    copy shares with an earlier document are cut, little shows that it was one.
+    """
+    scratch = scratch_path(spark, "near-duplicates")
+    whole = jaccard_join.jaccard_join(read_table(spark, sf_dir, "documents"), join_path(scratch, "whole"))
+    now = jaccard_join.jaccard_join(docs, join_path(scratch, "now"))
+    # Of a group of whole texts, some may be gone already.
+    present = whole.join(docs.select("doc_id"), "doc_id", "left_semi")
+    first = present.groupBy("class_id").agg(F.min("doc_id").alias("first"))
+    links = present.join(first, "class_id").selectExpr("doc_id AS a", "first AS b").unionByName(now.selectExpr("doc_id AS a", "class_id AS b"))
+    groups = connected_components(links.where("a > b"), join_path(scratch, "groups"))
+    left = docs.join(groups.where("node > component").select(F.col("node").alias("doc_id")), "doc_id", "left_anti")
     return left.withColumn("text_digest", F.md5("text")).dropDuplicates(["doc_id", "text_digest"]).select(docs.columns)
 
 
