@@ -39,6 +39,11 @@ def is_blank(c) -> Column:
     return F.coalesce(_col(c), F.lit("")) == F.lit("")
 
 
+def has_text(c) -> Column:
+    """Whether a cell holds anything but white space, Unicode's included; false for NULL."""
+    return F.coalesce(_col(c).rlike(r"(?U)\S"), F.lit(False))
+
+
 def is_number_text(c) -> Column:
     """True when the cell, with outer white space removed, is a plain decimal number."""
     return F.coalesce(strip_ws(c).rlike(DECIMAL_PATTERN), F.lit(False))

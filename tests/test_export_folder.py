@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeqc.operators.quoted_records import file_records
+from gaugeqc.operators.quoted_records import file_records, quoted_records
 from gaugeqc.plans.load import load_export_folder
 from gaugeqc.sources.sinks import read_versions
 
@@ -34,6 +36,20 @@ def test_quotes():
     assert list(file_records(rows)) == [(1, ['a"b', 'c"de', ""]), (2, ["x,\ny", "z"]), (4, []), (5, ["open,\nend\n"])]
 
 
+@pytest.mark.parametrize("chunk_lines", [1, 3, 50])
+def test_files_cut_inside_quoted_fields_give_the_same_records(spark, chunk_lines):
+    # Made-up lines full of quotes, in files of their own; some quotes are never closed.
+    rng = random.Random(chunk_lines)
+    pieces = ['"', '""', ",", "a", '"b",', ' "', "\r", '",', "\ufeff"]
+    files = {f"{i}.csv": ["".join(rng.choices(pieces, k=rng.choice([0, 2, 2, 6]))) for _ in range(40)] for i in range(60)}
+    files["plain.csv"] = ["a,b"] * 40
+    rows = [(name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)]
+    table = spark.createDataFrame(rows, "source_file string, line_no long, line string").repartition(5)
+    got = sorted((r["source_file"], r["line_no"], r["fields"]) for r in quoted_records(table, chunk_lines).collect())
+    expected = [(name, *record) for name, lines in files.items() for record in file_records((name, i + 1, line) for i, line in enumerate(lines))]
+    assert got == sorted(expected)
+
+
 def test_folder_is_loaded_whole_and_failures_change_nothing(spark, tmp_path):
     table = _load(spark, tmp_path, FILES, 1)
     rows = {(r["source_file"], r["line_no"]): r for r in table.collect()}
