@@ -1,6 +1,6 @@
 """Column expressions shared by the operators (all JVM-side built-ins, no UDFs)."""
 
-from gaugeqc.functions.text import is_blank, normalize_identifier, strip_ws, to_number, is_number_text
+from gaugeqc.functions.text import has_text, is_blank, normalize_identifier, strip_ws, to_number, is_number_text
 from gaugeqc.functions.timefmt import epoch_seconds, from_epoch_seconds, parse_reading_time, seconds_between
 from gaugeqc.functions.exact import (
     hours_from_tenths,
@@ -11,6 +11,7 @@ from gaugeqc.functions.exact import (
 )
 
 __all__ = [
+    "has_text",
     "is_blank",
     "normalize_identifier",
     "strip_ws",

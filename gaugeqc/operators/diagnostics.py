@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeqc.config import METRICS
-from gaugeqc.functions import parse_reading_time, seconds_between, strip_ws
+from gaugeqc.functions import parse_reading_time, strip_ws
 from gaugeqc.operators.clean import alias_map, rule_matches
 from gaugeqc.operators.joins import attach_totals
 from gaugeqc.operators.profile import rank_rows
@@ -259,53 +259,3 @@ def repeated_rows_audit(readings: DataFrame) -> DataFrame:
         F.coalesce("distinct_lines", F.lit(0)).cast("long").alias("distinct_lines"),
         F.coalesce("relanded_lines", F.lit(0)).cast("long").alias("relanded_lines"),
     )
-
-
-def clock_change_artifacts(aliased: DataFrame, gaps: DataFrame, zone: str = "America/Los_Angeles",
-                           policy_threshold: int = 1200) -> DataFrame:
-    """False gaps and false duplicates that local-time exports create at daylight-saving changes.
-
-    Reading times are zone-less. If a logger wrote local time in `zone`, the hour
-    skipped each spring shows as a gap that is no gap in UTC, and the hour repeated
-    each autumn shows as one time reported twice by the same file. Returns
-    station_id, artifact (false_gap or false_duplicate), local_start, local_end,
-    utc_seconds (true seconds between the two local times).
-    """
-    def to_utc(c):
-        return F.convert_timezone(F.lit(zone), F.lit("UTC"), F.col(c) if isinstance(c, str) else c)
-
-    def offset(c):
-        return seconds_between(c, to_utc(c))
-
-    g = gaps.select(
-        "station_id",
-        F.col("gap_start").alias("local_start"),
-        F.col("gap_end").alias("local_end"),
-        seconds_between(to_utc("gap_start"), to_utc("gap_end")).alias("utc_seconds"),
-        "elapsed_seconds",
-    )
-    false_gaps = g.where((F.col("utc_seconds") <= policy_threshold) & (F.col("utc_seconds") < F.col("elapsed_seconds")))
-    # Autumn: the wall clock repeats an hour; a time sits in it when its UTC offset differs one
-    # hour earlier and one hour later.
-    rows = aliased.where(F.col("ts").isNotNull())
-    before = offset(F.timestamp_add("HOUR", F.lit(-1), F.col("ts")))
-    after = offset(F.timestamp_add("HOUR", F.lit(1), F.col("ts")))
-    repeated = rows.where(after > before)
-    dupes = (
-        repeated.groupBy("station_id", "source_file", "ts")
-        .agg(F.count_distinct("line_no").alias("_lines"))
-        .where(F.col("_lines") > 1)
-        .groupBy("station_id", "ts")
-        .agg(F.max("_lines").alias("_lines"))
-    )
-    return false_gaps.select(
-        "station_id", F.lit("false_gap").alias("artifact"), "local_start", "local_end", "utc_seconds"
-    ).unionByName(
-        dupes.select(
-            "station_id",
-            F.lit("false_duplicate").alias("artifact"),
-            F.col("ts").alias("local_start"),
-            F.col("ts").alias("local_end"),
-            F.lit(0).cast("long").alias("utc_seconds"),
-        )
-    )

@@ -16,7 +16,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeqc.functions import normalize_identifier, strip_ws
+from gaugeqc.functions import has_text, normalize_identifier, strip_ws
 from gaugeqc.operators.joins import attach_totals
 from gaugeqc.session import scratch_path
 
@@ -130,10 +130,10 @@ def repair_headers(lines: DataFrame, repairs: DataFrame) -> DataFrame:
 
 
 def decode_records(lines: DataFrame) -> DataFrame:
-    """Record lines (line_no > 1) with their fields; empty lines and rows without a first field dropped."""
+    """Record lines (line_no > 1) with their fields; empty lines and rows whose first field holds only white space dropped."""
     recs = lines.where(F.col("line_no") > 1).select("source_file", "line_no", clean_line().alias("_line"))
     recs = recs.where(F.col("_line") != "").withColumn("fields", record_fields(F.col("_line")))
-    return recs.where(strip_ws(F.col("fields")[0]) != "").select("source_file", "line_no", "fields")
+    return recs.where(has_text(F.col("fields")[0])).select("source_file", "line_no", "fields")
 
 
 def bind_fields(records: DataFrame, headers: DataFrame) -> DataFrame:
@@ -251,7 +251,7 @@ def malformed_export_lines(lines: DataFrame, repairs: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("line") == "", F.lit("empty_line"))
         .when(quotes % 2 == 1, F.lit("unbalanced_quote"))
-        .when(strip_ws(F.col("_f")[0]) == "", F.lit("no_timestamp"))
+        .when(~has_text(F.col("_f")[0]), F.lit("no_timestamp"))
         .when(eff < F.col("_hw"), F.lit("short_row"))
         .when(eff > F.col("_hw"), F.lit("long_row"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeqc.config import CLEAN_COLUMNS
 from gaugeqc.operators import ingest as I
-from gaugeqc.functions import strip_ws
+from gaugeqc.functions import has_text
 from gaugeqc.operators.clean import clean_readings
 from gaugeqc.operators.quoted_records import quoted_records
 from gaugeqc.session import join_path, scratch_path
@@ -72,7 +72,7 @@ def load_export_folder(
     if twice is not None:
         raise ValueError(f"two header names of {twice} are the same once normalised")
     scratch = join_path(scratch_path(spark, "records"), "records")
-    kept = quoted_records(lines).where((F.col("line_no") > 1) & (strip_ws(F.get("fields", F.lit(0))) != ""))
+    kept = quoted_records(lines).where((F.col("line_no") > 1) & has_text(F.get("fields", F.lit(0))))
     kept.write.parquet(scratch)
     kept = spark.read.parquet(scratch)
     if kept.isEmpty():

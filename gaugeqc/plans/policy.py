@@ -18,13 +18,13 @@ def apply_gap_policy(clean: DataFrame, out_dir: str, policy: GapPolicy = DEFAULT
     """Classify gaps, fill short ones, exclude damaged days, publish daily rollups and outages.
 
     Writes gaps, interpolated, excluded_days, outage_log and daily_rollup under
-    out_dir and returns the daily rollup read back. The clean input is checkpointed
-    once to the shared folder, so the five outputs reuse it instead of recomputing
-    the deduplication for each.
+    out_dir and returns the daily rollup read back. The clean input is stored
+    once in the shared folder, so the five outputs read the columns they need instead of
+    recomputing the deduplication for each.
     """
-    clean = clean.checkpoint()
+    clean = write_table(clean, join_path(scratch_path(clean.sparkSession, "clean"), "readings"))
     with ThreadPoolExecutor(max_workers=4) as pool:
-        # Gaps and interpolation only share the checkpointed input: run them side by side.
+        # Gaps and interpolation only share the stored input: run them side by side.
         gaps_job = pool.submit(lambda: write_table(G.classified_gaps(clean, policy), join_path(out_dir, "gaps")))
         filled_job = pool.submit(
             lambda: write_table(H.interpolate_short_gaps(clean, policy), join_path(out_dir, "interpolated"))

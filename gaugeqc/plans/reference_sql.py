@@ -613,3 +613,84 @@ SELECT station_id, station_name, station_type, has_rain_gauge, timestamp, ts, so
        stage_ft, flow_cfs, precipitation_in, h2o_temperature_c, quality, instant AS valid_from,
        lead(instant) OVER (PARTITION BY station_id, ts, text ORDER BY instant) AS valid_to
 FROM versions"""
+
+RENAMED_STATIONS_SQL = f"""
+WITH cells AS (
+""" + " UNION ALL ".join(f"SELECT station_id, {_ts('timestamp')} AS ts, '{m}' AS metric, {_num(m)} AS value FROM readings" for m in METRIC_COLS) + """
+),
+points AS (SELECT DISTINCT * FROM cells WHERE ts IS NOT NULL AND value <> 0),
+sizes AS (SELECT station_id, count(*) AS n FROM points GROUP BY 1),
+shared AS (
+  SELECT a.station_id AS station_a, b.station_id AS station_b, count(*) AS n
+  FROM points a JOIN points b ON a.ts = b.ts AND a.metric = b.metric AND a.value = b.value AND a.station_id < b.station_id
+  GROUP BY 1, 2
+)
+SELECT station_a, station_b, x.n AS points_a, y.n AS points_b, s.n AS shared_points
+FROM shared s JOIN sizes x ON x.station_id = station_a JOIN sizes y ON y.station_id = station_b
+WHERE s.n >= 96 AND 10 * s.n >= 9 * least(x.n, y.n)"""
+
+COMPARE_COMPLETENESS_SQL = "WITH " + CLEAN_CTE + f""",
+timed AS (SELECT station_id, ts FROM clean WHERE ts IS NOT NULL),
+bounds AS (SELECT station_id, min(ts) AS a, max(ts) AS b FROM timed GROUP BY 1),
+spans AS (
+  SELECT x.station_id AS station_a, y.station_id AS station_b, greatest(x.a, y.a) AS span_start, least(x.b, y.b) AS span_end
+  FROM bounds x JOIN bounds y ON x.station_id < y.station_id WHERE greatest(x.a, y.a) < least(x.b, y.b)
+),
+counted AS (
+  SELECT s.*, {_secs('span_start', 'span_end')} // 900 AS expected_readings,
+         count(*) FILTER (t.station_id = station_a) AS readings_a, count(*) FILTER (t.station_id = station_b) AS readings_b
+  FROM spans s JOIN timed t ON t.station_id IN (station_a, station_b) AND t.ts BETWEEN span_start AND span_end GROUP BY ALL
+)
+SELECT station_a, station_b, span_start, span_end, expected_readings, readings_a, readings_b,
+       {_pct('readings_a', 'expected_readings')} AS pct_a, {_pct('readings_b', 'expected_readings')} AS pct_b FROM counted"""
+
+CHECK_GAP_FILLING_SQL = "WITH " + TYPED_CTE + """,
+numbered AS (
+  SELECT *, epoch(ts) AS sec, row_number() OVER w AS i,
+         coalesce(epoch(ts) - epoch(lag(ts) OVER w) > 1200, true) AS gap
+  FROM typed WINDOW w AS (PARTITION BY station_id ORDER BY ts)
+),
+grouped AS (SELECT *, sum(gap::INT) OVER (PARTITION BY station_id ORDER BY i) AS piece FROM numbered),
+long AS (
+""" + " UNION ALL ".join(f"SELECT station_id, piece, i, sec, '{m}' AS metric, {m} AS v FROM grouped" for m in METRIC_COLS) + """
+),
+errors AS (
+  SELECT a.station_id, a.metric, b.i - a.i - 1 AS missing_readings,
+         abs(a.v + (b.v - a.v) * (m.sec - a.sec) / (b.sec - a.sec) - m.v) AS e
+  FROM long a JOIN long b ON a.station_id = b.station_id AND a.piece = b.piece AND a.metric = b.metric AND b.i BETWEEN a.i + 2 AND a.i + 8
+  JOIN long m ON m.station_id = a.station_id AND m.piece = a.piece AND m.metric = a.metric AND m.i > a.i AND m.i < b.i
+  WHERE b.sec - a.sec > 1200 AND b.sec - a.sec <= 7200 AND a.v + b.v + m.v IS NOT NULL
+)
+SELECT station_id, metric, missing_readings, count(*) AS estimates,
+       avg(CASE WHEN e < 0.000001 THEN 0 ELSE e END) AS mean_error, max(CASE WHEN e < 0.000001 THEN 0 ELSE e END) AS max_error
+FROM errors GROUP BY ALL"""
+
+COMPLETENESS_BY_CADENCE_SQL = "WITH " + INTERVALS_CTE + f""",
+timed AS (SELECT station_id, ts, ts::DATE AS day, (elapsed_seconds + 30) // 60 AS m FROM intervals2),
+daily AS (SELECT station_id, day, m, count(*) AS n FROM timed WHERE m > 0 GROUP BY ALL),
+cadences AS (
+  SELECT station_id, day, m FROM daily QUALIFY row_number() OVER (PARTITION BY station_id, day ORDER BY n DESC, m) = 1
+),
+usual AS (
+  SELECT station_id, m AS usual FROM (SELECT station_id, m, sum(n) AS n FROM daily GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY n DESC, m) = 1
+),
+runs AS (
+  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY day) - row_number() OVER (PARTITION BY station_id, m ORDER BY day) AS run
+  FROM cadences
+),
+kept AS (SELECT * FROM runs QUALIFY count(*) OVER (PARTITION BY station_id, m, run) >= 7),
+starts AS (SELECT * FROM kept QUALIFY m IS DISTINCT FROM lag(m) OVER (PARTITION BY station_id ORDER BY day)),
+placed AS (
+  SELECT t.station_id, t.ts,
+         coalesce((SELECT max(day) FROM starts s WHERE s.station_id = t.station_id AND s.day <= t.day),
+                  (SELECT min(day) FROM starts s WHERE s.station_id = t.station_id)) AS start
+  FROM timed t
+),
+scored AS (
+  SELECT p.station_id, min(ts) AS first_reading, max(ts) AS last_reading, coalesce(s.m, u.usual) AS cadence_minutes, count(*) AS readings
+  FROM placed p JOIN usual u USING (station_id) LEFT JOIN starts s ON s.station_id = p.station_id AND s.day = p.start
+  GROUP BY p.station_id, p.start, s.m, u.usual
+),
+final AS (SELECT *, {_secs('first_reading', 'last_reading')} // (60 * cadence_minutes) AS expected_readings FROM scored)
+SELECT *, {_pct('readings', 'expected_readings')} AS pct_complete FROM final"""

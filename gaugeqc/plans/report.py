@@ -30,13 +30,13 @@ STANDARD_CHECKS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 
 def quality_report(clean: DataFrame, out_dir: str, checks: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> DataFrame:
-    """Run each check over one checkpointed copy of the clean table and write its full result.
+    """Run each check over one stored copy of the clean table and write its full result.
 
     Returns one row per check: its row count, or its error message when it failed.
     A failing check does not stop the others.
     """
     spark = clean.sparkSession
-    clean = clean.checkpoint()
+    clean = write_table(clean, join_path(scratch_path(spark, "clean"), "readings"))
     selected = checks or STANDARD_CHECKS
 
     def run(name: str, check: Callable[[DataFrame], DataFrame]) -> tuple:
@@ -46,7 +46,7 @@ def quality_report(clean: DataFrame, out_dir: str, checks: dict[str, Callable[[D
         except Exception as exc:  # a failed check is reported, not raised
             return (name, None, str(exc))
 
-    # The checks are independent Spark jobs over the same checkpointed input; submitting
+    # The checks are independent Spark jobs over the same stored input; submitting
     # them from several threads lets the scheduler run them side by side.
     with ThreadPoolExecutor(max_workers=len(selected)) as pool:
         rows = list(pool.map(lambda item: run(*item), selected.items()))

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeqc.operators import cadence
 from gaugeqc.operators import calendar as C
+from gaugeqc.operators import comparison
 from gaugeqc.operators import diagnostics as D
 from gaugeqc.operators import gaps as G
 from gaugeqc.operators import history as Hs
 from gaugeqc.operators import local_time as LT
 from gaugeqc.operators import profile as P
+from gaugeqc.operators import rating
 from gaugeqc.operators import series as S
+from gaugeqc.operators import trials
 from gaugeqc.functions import hours_from_tenths
 from gaugeqc.operators.clean import clean_readings, typed_readings
 from gaugeqc.operators.joins import attach_totals
@@ -204,8 +208,7 @@ def rollup_revisions_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clock_change_artifacts_job(spark: SparkSession, folder: str) -> DataFrame:
-    aliased = aliased_from(spark, folder)
-    return D.clock_change_artifacts(aliased, G.gap_intervals(clean_from(spark, folder)))
+    return LT.clock_change_artifacts(read_table(spark, folder, "local_readings"), read_table(spark, folder, "station_zones"))
 
 
 def _readings_as_of(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -225,3 +228,23 @@ def scorecard_as_of_job(spark: SparkSession, folder: str) -> DataFrame:
 def gaps_closed_by_late_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     readings, rules, early = _readings_as_of(spark, folder)
     return Hs.gaps_closed_between(early, readings, rules)
+
+
+def renamed_stations_job(spark: SparkSession, folder: str) -> DataFrame:
+    return comparison.renamed_stations(read_table(spark, folder, "readings"), scratch_path(spark, "points"))
+
+
+def compare_completeness_job(spark: SparkSession, folder: str) -> DataFrame:
+    return comparison.compare_completeness(clean_from(spark, folder), scratch_path(spark, "service"))
+
+
+def completeness_by_cadence_job(spark: SparkSession, folder: str) -> DataFrame:
+    return cadence.completeness_by_cadence(clean_from(spark, folder))
+
+
+def check_gap_filling_job(spark: SparkSession, folder: str) -> DataFrame:
+    return trials.check_gap_filling(_typed(spark, folder))
+
+
+def rating_curves_job(spark: SparkSession, folder: str) -> DataFrame:
+    return rating.rating_curves(_typed(spark, folder))

@@ -174,7 +174,7 @@ def test_earlier_table_survives_failed_and_empty_loads(spark, fixture_tables, tm
         write_table(spark.range(5).select(F.raise_error(F.lit("stopped")).cast("string").alias("station_id")), path)
     assert read_versions(spark, path).count() == 9
     # A version without its final mark is what a write stopped half-way leaves.
-    (tmp_path / "readings" / "version=00000099-full").mkdir()
+    (tmp_path / "readings" / "version=00000099").mkdir()
     assert read_versions(spark, path).count() == 9
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from zoneinfo import ZoneInfo
 
-from gaugeqc.operators.local_time import local_readings_to_utc
+from gaugeqc.operators.local_time import clock_change_artifacts, local_readings_to_utc
 
 READINGS = (
     "station_id string, local_time string, source_file string, line_no bigint, stage_ft string, "
@@ -48,3 +48,20 @@ def test_every_quarter_hour_of_a_year_returns_to_utc(spark):
         assert [got[n + 2]["utc_time"].replace(tzinfo=dt.timezone.utc) for n in range(len(instants))] == instants, name
         folds = [i.astimezone(zone).fold for i in instants]
         assert [int(got[n + 2]["clock"] == "repeated_second") for n in range(len(instants))] == folds, name
+
+
+def test_artifacts_of_clock_changes(spark):
+    # Made up: a spring and an autumn night. elm's logger follows summer time, fir's does not, yew's zone is unknown.
+    spring = ["2024-03-10 01:30:00", "2024-03-10 01:45:00", "2024-03-10 03:00:00", "2024-03-10 03:15:00"]
+    autumn = ["2024-11-03 00:45:00", "2024-11-03 01:00:00", "2024-11-03 01:00:00", "2024-11-03 01:30:00", "2024-11-03 01:00:00", "2024-11-03 02:30:00", "2024-11-03 02:30:00"]
+    rows = [(name, t, f"{name}.csv", i, "1", "", "") for name in ("elm", "yew") for i, t in enumerate(spring + autumn, 2)]
+    rows += [("elm", t, "again.csv", i, "1", "", "") for i, t in enumerate(spring + autumn, 2)]
+    rows += [("fir", t, "fir.csv", i, "1", "", "") for i, t in enumerate(["2024-03-10 01:45:00", "2024-03-10 02:00:00", "2024-03-10 03:00:00"], 2)]
+    rows += [("oak", t, "oak.csv", i, "1", "", "") for i, t in enumerate(["2024-03-10 01:00:00", "2024-03-10 03:15:00", "2024-03-10 09:00:00"], 2)]
+    zones = [("elm", ZONES[0][1]), ("fir", ZONES[0][1]), ("oak", ZONES[0][1]), ("yew", "Mars/Olympus")]
+    got = clock_change_artifacts(spark.createDataFrame(rows, READINGS), spark.createDataFrame(zones, "station_id string, zone string"))
+    assert got.columns == ["station_id", "kind", "local_start", "local_end", "zone"]
+    assert sorted((r[0], r[1], str(r[2]), str(r[3])) for r in got.collect()) == [
+        ("elm", "false_duplicate", "2024-11-03 01:00:00", "2024-11-03 01:00:00"),
+        ("elm", "false_gap", "2024-03-10 01:45:00", "2024-03-10 03:00:00"),
+    ]
