@@ -258,8 +258,18 @@ def malformed_export_lines(lines: DataFrame, repairs: DataFrame) -> DataFrame:
     return joined.select("source_file", "line_no", reason.alias("reason"), "line").where(F.col("reason").isNotNull())
 
 
-def scan_exports(spark, folder: str) -> DataFrame:
-    """Read every '*.csv' file directly in `folder` as (source_file, line_no, line).
+def export_files(spark, folder: str) -> dict:
+    """The '*.csv' files directly in `folder`: name and file status."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    files = {s.getPath().getName(): s for s in found if s.isFile() and s.getPath().getName().endswith(".csv")}
+    if not files:
+        raise FileNotFoundError(f"no *.csv files in {folder}")
+    return files
+
+
+def scan_exports(spark, folder: str, wanted: set[str] | None = None) -> DataFrame:
+    """Read every '*.csv' file directly in `folder`, or those wanted, as (source_file, line_no, line).
 
     Spark passes over files whose names start with '_' or '.', so those are copied into the
     shared work folder under another name and read from there. Line numbers come from each
@@ -269,11 +279,8 @@ def scan_exports(spark, folder: str) -> DataFrame:
     """
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = hadoop.Path(folder)
-    fs = path.getFileSystem(conf)
-    files = [s.getPath() for s in fs.listStatus(path) if s.isFile() and s.getPath().getName().endswith(".csv")]
-    if not files:
-        raise FileNotFoundError(f"no *.csv files in {folder}")
+    fs = hadoop.Path(folder).getFileSystem(conf)
+    files = [status.getPath() for name, status in export_files(spark, folder).items() if wanted is None or name in wanted]
     names, copies = [], None
     for file in files:
         if file.getName()[0] in "_.":

@@ -54,33 +54,41 @@ def load_readings(
     return write_table(ordered, join_path(out_dir, "readings"), [MONTH]).select(*CLEAN_COLUMNS)
 
 
-def load_export_folder(
-    folder: str, repairs: DataFrame, rules: DataFrame, out_dir: str, loaded_at: dt.datetime | None = None
-) -> DataFrame:
-    """Load the *.csv files of a folder as load_readings does, with line breaks in quoted fields.
+def file_records(lines: DataFrame, repairs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The headers, records, widest record and padded records of export files with line breaks in quoted fields.
 
-    Besides the clean columns, the written table has a column for every other header name found and
-    for every surplus position (extra_N). `extra` lists the same cells as name and value, in the
-    order of the row's file. A header column named like a clean column gets the suffix _in_file.
-    A file with two header names that normalise alike stops the load before anything is replaced.
+    Fails when two header names of a file are the same once normalised.
     """
-    spark = repairs.sparkSession
-    lines = I.scan_exports(spark, folder)
+    spark = lines.sparkSession
     headers = I.repair_headers(lines, repairs)
     named = F.filter("columns", lambda name: name != "")
     twice = headers.where(F.size(F.array_distinct(named)) < F.size(named)).select(F.min("source_file")).first()[0]
     if twice is not None:
         raise ValueError(f"two header names of {twice} are the same once normalised")
     scratch = join_path(scratch_path(spark, "records"), "records")
-    kept = quoted_records(lines).where((F.col("line_no") > 1) & has_text(F.get("fields", F.lit(0))))
-    kept.write.parquet(scratch)
+    quoted_records(lines).where((F.col("line_no") > 1) & has_text(F.get("fields", F.lit(0)))).write.parquet(scratch)
     kept = spark.read.parquet(scratch)
-    if kept.isEmpty():
-        raise ValueError(f"no records in the *.csv files of {folder}; the existing table is left unchanged")
     # Every record of a file gets the width of its widest one, so all of them have the same extra cells.
     widest = kept.groupBy("source_file").agg(F.max(F.size("fields")).alias("_width"))
     missing = F.array_repeat(F.lit(""), F.col("_width") - F.size("fields"))
     padded = kept.join(widest, "source_file").select("source_file", "line_no", F.concat("fields", missing).alias("fields"))
+    return headers, kept, widest, padded
+
+
+def load_export_folder(
+    folder: str, repairs: DataFrame, rules: DataFrame, out_dir: str, loaded_at: dt.datetime | None = None
+) -> DataFrame:
+    """Load the *.csv files of a folder as load_readings does, with line breaks in quoted fields.
+
+    Besides the clean columns, the written table has a column for every other header name found and
+    for every surplus position (extra_N). `extra` lists the same cells as name and value, in the
+    order of the row's file. A header column named like a clean column gets the suffix _in_file.
+    A file with two header names that normalise alike stops the load before anything is replaced.
+    """
+    lines = I.scan_exports(repairs.sparkSession, folder)
+    headers, kept, widest, padded = file_records(lines, repairs)
+    if kept.isEmpty():
+        raise ValueError(f"no records in the *.csv files of {folder}; the existing table is left unchanged")
     landed = stamp_load(I.ingest_exports(lines, repairs, True, padded), loaded_at or dt.datetime.now(dt.timezone.utc))
     clean = with_month(clean_readings(landed, rules, keep=("extra",)))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeqc.operators.quoted_records import file_records, quoted_records
 from gaugeqc.plans.load import load_export_folder
+from gaugeqc.plans.sync import sync_export_folder
 from gaugeqc.sources.sinks import read_versions
 
 # Made-up exports with odd names, a sensor without a column of its own, line breaks in a quoted
@@ -67,3 +68,36 @@ def test_folder_is_loaded_whole_and_failures_change_nothing(spark, tmp_path):
     assert read_versions(spark, str(tmp_path / "out" / "readings")).where(F.col("station_id") == "ash").count() == 1
     manifest = read_versions(spark, str(tmp_path / "out" / "manifest"))
     assert {r["source_file"]: r["rows_loaded"] for r in manifest.collect()} == {"Ash.csv": 1, "_Elm + Oak [2] (Stream).csv": 3}
+
+
+def test_table_follows_the_folder(spark, tmp_path):
+    # Made up: both files hold the same gauge, so the first one's rows hide the second one's.
+    head = "Timestamp,Stage (ft)\n"
+    rows = lambda *stages, day=1: head + "".join(f"2024-0{i + 1}-0{day} 00:00:00,{s}\n" for i, s in enumerate(stages))
+    a, b = "Ash (Rain & Precipitation).csv", "Ash (Stream).csv"
+    states = [
+        {a: rows(1, 2), b: rows(5, 6, 7)},
+        {a: rows(1, 2), b: rows(5, 6, 7)},
+        {a: rows(1), b: rows(5, 6, 7), "Elm.csv": head},
+        {b: rows(5, 8, 7), "Elm.csv": rows(3, day=2)},
+        {b: rows(5)},
+    ]
+    repairs, rules, out = spark.sql(REPAIRS), spark.sql(RULES), str(tmp_path / "synced")
+    seen = []
+    for i, files in enumerate(states):
+        folder = tmp_path / f"state-{i}"
+        folder.mkdir()
+        for name, text in files.items():
+            (folder / name).write_text(text)
+        got = sync_export_folder(str(folder), repairs, rules, out)
+        expected = load_export_folder(str(folder), repairs, rules, str(tmp_path / f"whole-{i}")).select(got.columns)
+        assert sorted(map(str, got.drop("loaded_at").collect())) == sorted(map(str, expected.drop("loaded_at").collect()))
+        seen.append({(r["source_file"], r["line_no"]): r["loaded_at"] for r in got.collect()})
+    assert seen[0] == seen[1] and seen[2][b, 4] == seen[0][b, 4] and seen[3][b, 4] > seen[0][b, 4]
+    (tmp_path / "none").mkdir()
+    with pytest.raises(FileNotFoundError):
+        sync_export_folder(str(tmp_path / "none"), repairs, rules, out)
+    (tmp_path / "none" / "Elm.csv").write_text(head)
+    with pytest.raises(ValueError, match="no records"):
+        sync_export_folder(str(tmp_path / "none"), repairs, rules, out)
+    assert read_versions(spark, f"{out}/readings").where("station_id IS NOT NULL").count() == 1
