@@ -62,9 +62,9 @@ def _current(spark: SparkSession, path: str, versions: list[str]) -> dict[str, s
 
 
 def read_versions(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """The table at path as its latest finished write left it; None when nothing was written yet."""
+    """The table at path as its latest finished write left it; None when it never had a row to write."""
     partitions = _current(spark, path, _versions(spark, path))
-    if partitions is None:
+    if not partitions:
         return None
     reader = spark.read.option("basePath", path)
     folders = [join_path(path, version, *[name] * bool(name)) for name, version in partitions.items()]
@@ -81,7 +81,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     written = {name: version for name in _children(spark, join_path(path, version)) if "=" in name}
     if update:
         written = (_current(spark, path, versions) or {}) | written
-    _put_in_force(spark, path, version, written or {"": version})
+    _put_in_force(spark, path, version, written if written or update else {"": version})
     return read_versions(spark, path)
 
 

@@ -87,6 +87,14 @@ def test_reading_stays_cheap_and_clean_up_keeps_what_is_in_use(spark, tmp_path,
     assert len(replaced_folders(spark, path, keep=1)) == 3 and replaced_folders(spark, path, keep=10) == []
 
 
+def test_an_update_without_rows_leaves_the_table(spark, tmp_path):
+    path, none = str(tmp_path / "table"), spark.createDataFrame([], "id long, part string")
+    assert write_table(none, path, ["part"], update=True) is None
+    write_table(spark.createDataFrame([(1, "a")], none.schema), path, ["part"], update=True)
+    write_table(none, path, ["part"], update=True)
+    assert _rows(spark, path) == [(1, "a")]
+
+
 def test_nothing_is_replaced_in_a_table_never_written(spark, tmp_path):
     assert replaced_folders(spark, str(tmp_path / "none")) == []
 
