@@ -90,8 +90,11 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, shard_rows:
 
     Ties go to smaller ids, rows with the query's own id do not count, and codes of another
     length are never met. Codes are dealt into shards and queries into blocks; each shard answers
-    each block exactly, and the answers are merged.
+    each block exactly, and the answers are merged. Rows without an id are left out, and rows that
+    repeat an id and code count once. A query id with several codes asks with the smallest one.
     """
+    codes = codes.where("vec_id IS NOT NULL").select("vec_id", "code").distinct()
+    queries = queries.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.min("code").alias("code"))
     shards = codes.count() // shard_rows + 1
     blocks = queries.count() // block_queries + 1
 

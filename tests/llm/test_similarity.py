@@ -95,3 +95,12 @@ def test_nearest_codes_match_brute_force(spark, shard_rows):
     for i in range(0, 400, 9):
         assert got.pop(i) == sorted((int((bits[i] != bits[j]).sum()), j) for j in range(400) if j != i)[:7]
     assert not got
+
+
+def test_repeated_and_missing_ids_in_a_search(spark):
+    bits = [[1.0 if i >> b & 1 else -1.0 for b in range(16)] for i in range(8)]
+    rows = [(i, row) for i, row in enumerate(bits)]
+    codes = binary_codes(spark.createDataFrame(rows + rows[:4] + [(None, bits[0])], "vec_id long, embedding array<double>"))
+    got = sorted((r.vec_id, r["rank"], r.neighbour_id, r.distance) for r in nearest_codes(codes, codes.where("vec_id = 0 OR vec_id IS NULL"), k=4).collect())
+    assert got == [(0, 1, 1, 1), (0, 2, 2, 1), (0, 3, 4, 1), (0, 4, 3, 2)]
+    assert nearest_codes(codes.limit(0), codes).count() == 0 and nearest_codes(codes, codes.limit(0)).count() == 0
