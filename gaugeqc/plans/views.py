@@ -9,6 +9,7 @@ from gaugeqc.operators import cadence
 from gaugeqc.operators import calendar as C
 from gaugeqc.operators import comparison
 from gaugeqc.operators import diagnostics as D
+from gaugeqc.operators import drift
 from gaugeqc.operators import gaps as G
 from gaugeqc.operators import history as Hs
 from gaugeqc.operators import local_time as LT
@@ -248,3 +249,7 @@ def check_gap_filling_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_curves_job(spark: SparkSession, folder: str) -> DataFrame:
     return rating.rating_curves(_typed(spark, folder))
+
+
+def drifting_sensors_job(spark: SparkSession, folder: str) -> DataFrame:
+    return drift.drifting_sensors(_typed(spark, folder), scratch_path(spark, "drift"))
