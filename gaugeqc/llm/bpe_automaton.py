@@ -1,11 +1,15 @@
 """Byte-pair encoding by an automaton compiled from the merge list of a tokenizer file.
 
-The automaton reads tokens: it has a state for every token just read, and an arc `y` leaves
-state `x` exactly when the merges would leave `x` and `y` side by side. Each merge `u v -> w`
-is a gadget added to the automaton so far: `w` enters where `u` did, its state copies the arcs
-of `v`'s, and the arc `v` leaves the state of `u`. The one path that spells a word is therefore
-its encoding, and the labels of its arcs are the decoded text. Gadgets are kept as tables of
-a merge's two parts and its place in the list; an arc is looked up by following those copies back.
+An automaton over tokens has a state for every token just read, and an arc `y` leaves state `x`
+exactly when the merges would leave `x` and `y` side by side. Each merge `u v -> w` is a gadget
+added to it: `w` enters where `u` did, its state copies the arcs of `v`'s, and the arc `v` leaves
+the state of `u`. Gadgets are kept as tables of a merge's two parts and its place in the list; an
+arc is looked up by following those copies back.
+
+Made deterministic over characters, that automaton reads a word once, without going back. Its
+states name the tokens that may be under way, each with the token before it. States and
+transitions are compiled when a text first needs them and looked up in tables from then on. The
+path that spells a word is its encoding, and the labels of its arcs are the decoded text.
 """
 
 from __future__ import annotations
@@ -33,7 +37,8 @@ _BYTE_TABLE = "".join(BYTE_CHARS[b] for b in range(256))
 
 
 class MergeAutomaton:
-    def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], word_end: str):
+    def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], word_end: str, max_states: int = 200_000):
+        self.max_states = max_states
         self.labels = {i: token for token, i in vocabulary.items()}
         self.width = max(self.labels) + 1
         self.left, self.right = [*range(self.width)], [*range(self.width)]
@@ -46,7 +51,14 @@ class MergeAutomaton:
                 self.left[whole], self.right[whole], self.born[whole] = u, v, place
         self.inner = {t: i for t, i in vocabulary.items() if not t.endswith(word_end)}
         self.final = {t.removesuffix(word_end): i for t, i in vocabulary.items() if t.endswith(word_end)}
-        self.prefixes = {t[:n] for t in self.inner for n in range(1, len(t) + 1)}
+        self.sizes = {i: len(t) for tokens in (self.inner, self.final) for t, i in tokens.items()}
+        self.begun = {t[:n]: t[:n] for tokens in (self.inner, self.final) for t in tokens for n in range(1, len(t))}
+        self._clear()
+
+    def _clear(self) -> None:
+        """Leave only the state before a word, in which a first token begins."""
+        self.start = State(self, ((None, ""),))
+        self.states = {self.start.under_way: self.start}
 
     def has_arc(self, x: int, y: int) -> bool:
         """Whether y may follow x; a copied state has the arcs its original had at that time."""
@@ -64,34 +76,56 @@ class MergeAutomaton:
                 return True
 
     def encode(self, word: str) -> tuple[int, ...]:
-        """The path that spells word, found depth first with the longest arcs first."""
-        if (whole := self.final.get(word)) is not None:
-            return (whole,)
-        path: list[tuple[int, int]] = []  # the tokens, and where each ends
-        arcs, dead = [self._arcs(word, 0)], set()
-        while True:
-            for end, token in arcs[-1]:
-                if end not in dead and (not path or self.has_arc(path[-1][1], token)):
-                    path.append((end, token))
-                    break
-            else:
-                arcs.pop()
-                dead.add(path.pop()[0])
-                continue
-            if end == len(word):
-                return tuple(token for _, token in path)
-            arcs.append(self._arcs(word, end))
-
-    def _arcs(self, word: str, start: int) -> Iterator[tuple[int, int]]:
-        """The tokens that spell word from start on, longest first, and where they end."""
-        end, size = start + 1, len(word)
-        while end < size and word[start : end + 1] in self.prefixes:
-            end += 1
-        if (token := self.final.get(word[start:])) is not None:
-            yield size, token
-        for stop in range(min(end, size - 1), start, -1):
-            if (token := self.inner.get(word[start:stop])) is not None:
-                yield stop, token
+        """The tokens of a word, read from the states it passes. Beyond max_states, the tables start anew."""
+        if len(self.states) > self.max_states:
+            self._clear()
+        state, passed = self.start, []
+        for char in word[:-1]:
+            passed.append(state)
+            state = state[char]
+        passed.append(state)
+        token = state.ends.get(word[-1])
+        if token is None:
+            token = state.ends[word[-1]] = state.completed(self.final, word[-1])
+        path, place = [token], len(word) - self.sizes[token]
+        while place:
+            token = passed[place].token
+            path.append(token)
+            place -= self.sizes[token]
+        path.reverse()
+        return tuple(path)
+
+
+class State(dict):
+    """A row of the transition table: the next state for each character, compiled at its first use.
+
+    under_way holds the beginnings of tokens that the characters read so far may end in, longest first,
+    each with the token before it; the last one is empty and follows `token`. ends has the last token of
+    words that end with a character here.
+    """
+
+    __slots__ = ("automaton", "ends", "token", "under_way")
+
+    def __init__(self, automaton: MergeAutomaton, under_way: tuple[tuple[int | None, str], ...]):
+        self.automaton, self.under_way, self.token, self.ends = automaton, under_way, under_way[-1][0], {}
+
+    def completed(self, tokens: dict[str, int], char: str) -> int:
+        """The token that char completes: the merges leave exactly one behind the tokens before it."""
+        for before, part in self.under_way:
+            token = tokens.get(part + char)
+            if token is not None and (before is None or self.automaton.has_arc(before, token)):
+                return token
+        raise ValueError(f"the vocabulary has no token for {char!r}")
+
+    def __missing__(self, char: str) -> State:
+        begun = self.automaton.begun
+        under_way = [(before, begun[part + char]) for before, part in self.under_way if part + char in begun]
+        after = (*under_way, (self.completed(self.automaton.inner, char), ""))
+        state = self.automaton.states.get(after)
+        if state is None:
+            state = self.automaton.states[after] = State(self.automaton, after)
+        self[char] = state
+        return state
 
 
 class AutomatonTokenizer:

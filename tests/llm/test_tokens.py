@@ -33,6 +33,17 @@ def test_automaton_encodes_and_decodes_like_the_library(tokenizer_dir):
         assert ours.decode(ids) == theirs.decode(ids, skip_special_tokens=False)
 
 
+def test_automaton_starts_anew_when_its_tables_are_full(tokenizer_dir):
+    path = f"{tokenizer_dir}/word_bpe_49k.json"
+    ours, theirs = AutomatonTokenizer(path, max_words=1), Tokenizer.from_file(path)
+    ours.automaton.max_states = 20
+    rng = random.Random(6)
+    for _ in range(3000):
+        word = "".join(rng.choices("abehilnst", k=rng.randint(1, 30)))
+        assert ours.encode(word) == theirs.encode(word, add_special_tokens=False).ids, word
+        assert len(ours.automaton.states) <= 20 + 30
+
+
 def test_token_digests(make, tokenizer_dir):
     path = f"{tokenizer_dir}/word_bpe_49k.json"
     theirs = Tokenizer.from_file(path)
