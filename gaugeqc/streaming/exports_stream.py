@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeqc.operators.clean import clean_readings
 from gaugeqc.operators.ingest import csv_files_only, ingest_exports
 from gaugeqc.session import checkpoint_dir, join_path
+from gaugeqc.sources.exports import number_lines
 from gaugeqc.sources.sinks import read_versions, write_table
 from gaugeqc.streaming.merge import merge_clean_rows
 
@@ -42,7 +43,9 @@ def process_lines_batch(
     orphans_path = join_path(state, "orphans")
     new_headers = lines.where(F.col("line_no") == 1)
     new_headers.write.mode("overwrite").parquet(join_path(headers_path, f"batch_id={batch_id}"))
-    headers = _read_store(spark, headers_path).select("source_file", "line_no", "line")
+    # A file that was written again may have another header now.
+    latest = F.max_by(F.struct("line_no", "line"), "batch_id").alias("header")
+    headers = _read_store(spark, headers_path).groupBy("source_file").agg(latest).select("source_file", "header.*")
     known_files = headers.select("source_file").distinct()
     records = lines.where(F.col("line_no") > 1)
     waiting = read_versions(spark, orphans_path, LINE_SCHEMA)
@@ -70,12 +73,16 @@ def start_export_stream(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the streaming load; `lines_stream` is a streaming DataFrame of export lines."""
+    """Start the streaming load; `lines_stream` is a streaming DataFrame of export lines.
+
+    It has source_file, line_no and line, or is the stream_exports of a folder.
+    """
     repairs = repairs.persist()
     rules = rules.persist()
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        process_lines_batch(batch, batch_id, repairs, rules, table, state)
+        lines = number_lines(batch) if "piece" in batch.columns else batch
+        process_lines_batch(lines, batch_id, repairs, rules, table, state)
 
     writer = lines_stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
