@@ -2,7 +2,9 @@
 
 Documents that overlap are found by the lines they share, then aligned pair by pair with a
 patience diff: lines that occur once in both are anchors, and what joins them into common blocks
-follows. Blocks in another order are looked up. A common block goes from the document with the larger id, so its first copy always stays.
+follows. Blocks in another order are looked up. Passages of very many documents are cut where they
+stand, without aligning each document with the first. A common block goes from the document with the
+larger id, so its first copy always stays.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from gaugeqc.sources.tables import read_table
 
 _WORD_BITS = 8  # a line's hash ends in its number of words, up to 255
 _MOST_WORDS = 2**_WORD_BITS - 1
+_BLOCK_COLUMNS = ["doc_id", "text_hash", "earlier", "start", "end"]
+_BLOCK_SCHEMA = ", ".join(f"{name} long" for name in _BLOCK_COLUMNS)
 
 
 def line_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -147,38 +151,39 @@ def _read_lines(documents: DataFrame) -> DataFrame:
         for batch in (part for whole in batches for part in slices(whole, "text")):
             hashes, offsets = line_hashes(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes))], ["doc_id", "lines"]
+                [*batch.columns[:2], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes))], ["doc_id", "text_hash", "lines"]
             )
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, lines array<long>")
+    columns = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    return columns.mapInArrow(run, "doc_id long, text_hash long, lines array<long>")
 
 
-def _read_runs(lines: DataFrame, least_words: int) -> DataFrame:
-    """Hashes (doc_id, run) of the shortest runs of lines with least_words words that start and end with a word."""
+def _worded_runs(hashes: np.ndarray, offsets: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, starts and ends of the shortest runs of lines with least_words words that start and end with a word."""
+    starts, ends = line_runs(hashes, offsets, least_words)
+    worded = (hashes[starts] & _MOST_WORDS > 0) & (hashes[ends - 1] & _MOST_WORDS > 0)
+    return span_hashes(hashes, starts[worded], ends[worded]).view(np.int64), starts[worded], ends[worded]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _shared_runs(lines: DataFrame, least_words: int) -> DataFrame:
+    """Runs that an earlier document has: doc_id, run, earlier (the first document with it) and places, in all documents."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column("lines")
-            hashes, offsets = column.flatten().to_numpy(), column.offsets.to_numpy().astype(np.int64)
-            starts, ends = line_runs(hashes, offsets - offsets[0], least_words)
-            worded = (hashes[starts] & _MOST_WORDS > 0) & (hashes[ends - 1] & _MOST_WORDS > 0)
-            starts, ends = starts[worded], ends[worded]
+            offsets = column.offsets.to_numpy().astype(np.int64)
+            keys, starts, _ = _worded_runs(column.flatten().to_numpy(), offsets - offsets[0], least_words)
             text = np.searchsorted(offsets - offsets[0], starts, "right") - 1
-            keys = span_hashes(hashes, starts, ends).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text)), pa.array(keys)], ["doc_id", "run"])
 
-    return lines.select("doc_id", "lines").mapInArrow(run, "doc_id long, run long")
+    runs = lines.select("doc_id", "lines").mapInArrow(read, "doc_id long, run long")
+    firsts = runs.groupBy("run").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last"), F.count("*").alias("places"))
+    return runs.join(firsts.where("earlier < last").drop("last"), "run").where("earlier < doc_id")
 
 
-def _overlapping_pairs(lines: DataFrame, least_words: int, rare: int) -> DataFrame:
-    """Pairs (earlier, later) of documents that share lines, in number proportional to the lines.
-
-    A line of up to `rare` documents pairs all of them. Each run of lines with least_words words
-    pairs its documents with the first one that has it, so a block is found however frequent its lines are.
-    """
-    runs = _read_runs(lines, least_words)
-    firsts = runs.groupBy("run").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")).where("earlier < last")
-    blocks = runs.join(firsts, "run").where("earlier < doc_id").select("earlier", F.col("doc_id").alias("later"))
+def _overlapping_pairs(lines: DataFrame, runs: DataFrame, rare: int) -> DataFrame:
+    """Pairs (earlier, later) of documents that share a line or run of up to `rare` documents."""
+    blocks = runs.where(F.col("places") <= rare).select("earlier", F.col("doc_id").alias("later"))
     held = lines.select("doc_id", F.explode(F.array_distinct("lines")).alias("line")).where(F.col("line").bitwiseAND(_MOST_WORDS) > 0)
     shared = held.groupBy("line").agg(F.count("*").alias("holders")).where(F.col("holders").between(2, rare))
     groups = held.join(shared, "line").groupBy("line").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
@@ -186,22 +191,59 @@ def _overlapping_pairs(lines: DataFrame, least_words: int, rare: int) -> DataFra
     return blocks.unionByName(pairs).distinct()
 
 
+def covered_blocks(lines: np.ndarray, firsts: dict[int, int], least_words: int) -> Iterator[tuple[int, int, int]]:
+    """Blocks of a text that runs in firsts cover: the first one's document, start and end.
+
+    Runs that overlap, or have only lines without words between them, make one block.
+    """
+    worded = np.concatenate([[0], np.cumsum(lines & _MOST_WORDS > 0)]).tolist()
+    block = None
+    for key, start, end in zip(*(x.tolist() for x in _worded_runs(lines, np.array([0, len(lines)]), least_words))):
+        if key not in firsts:
+            continue
+        if block and worded[start] <= worded[block[2]]:
+            block = (*block[:2], max(end, block[2]))
+            continue
+        if block:
+            yield block
+        block = (firsts[key], start, end)
+    if block:
+        yield block
+
+
+def _cut_frequent(least_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for i in range(batch.num_rows):
+                doc_id, text_hash = batch.column(0)[i].as_py(), batch.column(1)[i].as_py()
+                lines, runs, earlier = (batch.column(c)[i].values.to_numpy() for c in ("lines", "runs", "earlier"))
+                firsts = dict(zip(runs.tolist(), earlier.tolist()))
+                found += [(doc_id, text_hash, *block) for block in covered_blocks(lines, firsts, least_words)]
+            if found:
+                yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*found))], _BLOCK_COLUMNS)
+
+    return run
+
+
 def _align(least_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for earlier, later, a, b in zip(*(column.to_pylist() for column in batch.columns)):
-                found += [(later, earlier, start, end) for start, end in repeats(a, b, least_words)]
+            for earlier, later, text_hash, a, b in zip(*(column.to_pylist() for column in batch.columns)):
+                found += [(later, text_hash, earlier, start, end) for start, end in repeats(a, b, least_words)]
             if found:
-                yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*found))], ["doc_id", "earlier", "start", "end"])
+                yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*found))], _BLOCK_COLUMNS)
 
     return run
 
 
 def repeated_blocks(documents: DataFrame, folder: str, least_words: int = 10, rare: int = 8) -> DataFrame:
-    """Blocks of lines that stand in an earlier document too: doc_id, earlier, start, end (lines from 0).
+    """Blocks of lines that stand in an earlier document too: doc_id, text_hash, earlier, start, end (lines from 0).
 
-    A block has at least least_words words, as shorter ones may agree by chance.
+    A block has at least least_words words, as shorter ones may agree by chance. Documents that share
+    a line or passage of up to `rare` documents are aligned. A passage that stands in more places is
+    looked up in each document, so the first one that has it need not travel to all others.
     """
     spark, path = documents.sparkSession, join_path(folder, "lines")
     _read_lines(documents).withColumns({"digest": F.xxhash64("lines"), "check": F.xxhash64(F.lit(1), "lines")}).write.parquet(path)
@@ -213,13 +255,21 @@ def repeated_blocks(documents: DataFrame, folder: str, least_words: int = 10, ra
     lines = spark.read.parquet(path)
     words = F.aggregate("lines", F.lit(0).cast("long"), lambda total, line: total + line.bitwiseAND(_MOST_WORDS))
     copies = lines.where((F.col("doc_id") > F.col("earlier")) & (words >= least_words)).select(
-        "doc_id", "earlier", F.lit(0).cast("long").alias("start"), F.size("lines").cast("long").alias("end")
+        "doc_id", "text_hash", "earlier", F.lit(0).cast("long").alias("start"), F.size("lines").cast("long").alias("end")
     )
-    lines = lines.where("doc_id = earlier").select("doc_id", "lines")
-    pairs = _overlapping_pairs(lines, least_words, rare)
-    side = lambda name: lines.select(F.col("doc_id").alias(name), F.col("lines").alias(f"{name}_lines"))
-    both = pairs.join(side("earlier"), "earlier").join(side("later"), "later").select("earlier", "later", "earlier_lines", "later_lines")
-    return copies.unionByName(both.mapInArrow(_align(least_words), "doc_id long, earlier long, start long, end long"))
+    lines = lines.where("doc_id = earlier").drop("earlier")
+    path = join_path(folder, "runs")
+    _shared_runs(lines, least_words).write.parquet(path)
+    runs = spark.read.parquet(path)
+    frequent = runs.where(F.col("places") > rare).groupBy("doc_id").agg(F.collect_list(F.struct("run", "earlier")).alias("held"))
+    looked_up = lines.join(frequent, "doc_id").select(
+        "doc_id", "text_hash", "lines", F.col("held.run").alias("runs"), F.col("held.earlier").alias("earlier")
+    ).mapInArrow(_cut_frequent(least_words), _BLOCK_SCHEMA)
+    pairs = _overlapping_pairs(lines, runs, rare)
+    side = lambda name, *more: lines.select(F.col("doc_id").alias(name), *more, F.col("lines").alias(f"{name}_lines"))
+    both = pairs.join(side("earlier"), "earlier").join(side("later", "text_hash"), "later")
+    aligned = both.select("earlier", "later", "text_hash", "earlier_lines", "later_lines").mapInArrow(_align(least_words), _BLOCK_SCHEMA)
+    return copies.unionByName(looked_up).unionByName(aligned)
 
 
 def remove_repeated_lines(documents: DataFrame, folder: str, least_words: int = 10, rare: int = 8) -> DataFrame:
@@ -227,13 +277,14 @@ def remove_repeated_lines(documents: DataFrame, folder: str, least_words: int =
 
     All columns stay; text is shortened, and lines_removed (long) and repeats_of (the earlier
     documents, sorted) are added, replacing columns of that name. A text of which nothing is left
-    is empty. Null texts stay null, and rows that repeat a doc_id are not compared with each other.
+    is empty. Null texts stay null. Rows that repeat a doc_id are not compared with each other, and
+    each loses only what its own text repeats.
     """
-    blocks = repeated_blocks(documents, folder, least_words, rare).groupBy("doc_id").agg(
+    blocks = repeated_blocks(documents, folder, least_words, rare).groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.struct("start", "end")).alias("blocks"), F.sort_array(F.collect_set("earlier")).alias("earlier_ids")
-    ).select(F.col("doc_id").alias("block_doc_id"), F.struct("blocks", "earlier_ids").alias("repeated_blocks"))
+    ).select(F.col("doc_id").alias("block_doc_id"), F.col("text_hash").alias("block_text_hash"), F.struct("blocks", "earlier_ids").alias("repeated_blocks"))
     kept = [c for c in documents.columns if c not in ("lines_removed", "repeats_of")]
-    joined = documents.select(*kept).join(blocks, F.col("doc_id") == F.col("block_doc_id"), "left")
+    joined = documents.select(*kept).join(blocks, (F.col("doc_id") == F.col("block_doc_id")) & (F.xxhash64("text") == F.col("block_text_hash")), "left")
     lines, stays = F.split("text", "\n", -1), lambda line, i: ~F.exists("repeated_blocks.blocks", lambda b: (i >= b.start) & (i < b.end))
     left = F.filter(lines, stays)
     changed = F.col("block_doc_id").isNotNull()

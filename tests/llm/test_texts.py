@@ -93,6 +93,24 @@ def test_licence_notices_are_found_though_words_changed(make):
     assert 0.8 < got[0].score < 1 and got[0].spans[0].start == 1
 
 
+def test_frequent_passages_are_cut_without_their_first_document(make, folder):
+    # Made-up passage of two short lines and a long one, in more documents than are aligned; others share a part of it.
+    passage = "level and flow of today\n\nas the gauge reports them\n" + " ".join(f"word{i}" for i in range(12))
+    texts = [f"head {i}\n{passage}\ntail {i}" for i in range(12)]
+    texts += [f"other\n{passage.splitlines()[-1]}", f"level and flow of today\nof its own {passage}"]
+    got = {r.doc_id: r for r in remove_repeated_lines(make(texts), folder).collect()}
+    assert got[0].text == texts[0]
+    assert all((got[i].text, got[i].lines_removed, got[i].repeats_of) == (f"head {i}\ntail {i}", 4, [0]) for i in range(1, 12))
+    assert got[12].text == "other" and got[13].text == "level and flow of today\nof its own level and flow of today\n"
+
+
+def test_texts_that_share_an_id_lose_only_their_own_repeats(spark, folder):
+    line = lambda name: " ".join(f"{name}{i}" for i in range(12))
+    rows = [(1, line("a")), (2, f"{line('a')}\n{line('b')}"), (2, f"{line('c')}\n{line('d')}"), (2, f"{line('c')}\n{line('d')}"), (2, None)]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), folder).collect()
+    assert sorted((r.text or "", r.lines_removed) for r in got) == sorted([(line("a"), 0), (line("b"), 1), (rows[2][1], 0), (rows[2][1], 0), ("", 0)])
+
+
 def test_the_closest_of_related_licences_counts(make):
     free = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as published by the Free Software Foundation"
     texts = [free.format(f"{kind}General Public") for kind in ("", "Lesser ", "Affero ")]
