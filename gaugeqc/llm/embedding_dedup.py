@@ -20,7 +20,8 @@ from gaugeqc.llm.groups import connected_components, in_blocks, links_to_roots,
 from gaugeqc.session import join_path, scratch_path
 from gaugeqc.sources.tables import read_table
 
-_PIECE = 1024
+_PIECE = 2048
+_TILE = 256
 
 
 @functools.cache
@@ -28,29 +29,40 @@ def _rotation(dimensions: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(0).normal(size=(dimensions, dimensions)))[0]
 
 
-def linked_pairs(vectors: np.ndarray, least_cosine: float, block_dimensions: int) -> np.ndarray:
-    """A symmetric matrix telling which vectors have at least this cosine; none is linked with itself."""
+def linked_pairs(vectors: np.ndarray, least_cosine: float, block_dimensions: int, first: int | None = None) -> np.ndarray:
+    """A symmetric matrix telling which vectors have at least this cosine; none is linked with itself.
+
+    Given first, only pairs of one of the first vectors and one of the others are compared.
+    """
     vectors = vectors.astype(np.float64)
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    dimensions = vectors.shape[1]
-    rotated = (vectors @ _rotation(dimensions)).astype(np.float32)
-    candidates = np.zeros((len(vectors), len(vectors)), bool)
+    count, dimensions = vectors.shape
+    rotated, ones = (vectors @ _rotation(dimensions)).astype(np.float32), np.ones(count, np.float32)
+    blocks = []
     for start in range(0, dimensions, block_dimensions):
         part = rotated[:, start : start + block_dimensions]
-        share = (2 - 2 * least_cosine) * part.shape[1] / dimensions
-        norms = (part * part).sum(axis=1)
-        # The small addition covers the rounding of single precision.
-        candidates |= norms[:, None] + norms[None, :] - 2 * (part @ part.T) <= share + 1e-5
-    linked = np.zeros_like(candidates)
-    a, b = np.nonzero(np.triu(candidates, 1))
-    for i in range(0, len(a), 100_000):
-        left, right = a[i : i + 100_000], b[i : i + 100_000]
-        linked[left, right] = np.einsum("ij,ij->i", vectors[left], vectors[right]) >= least_cosine
+        half = (part * part).sum(axis=1) / 2
+        # The product of both sides is minus half the squared distance. The small addition covers the rounding of single precision.
+        share = (2 - 2 * least_cosine) * part.shape[1] / dimensions + 1e-5
+        blocks.append((np.column_stack([part, half, ones]), np.column_stack([part, -ones, -half]), -share / 2))
+    linked = np.zeros((count, count), bool)
+    end = count if first is None else first
+    for start in range(0, end, _TILE):
+        stop, other = min(start + _TILE, end), start if first is None else first
+        near = np.zeros((stop - start, count - other), bool)
+        for left, right, limit in blocks:
+            near |= left[start:stop] @ right[other:].T >= limit
+        a, b = np.nonzero(near)
+        a, b = a + start, b + other
+        a, b = a[a < b], b[a < b]
+        for i in range(0, len(a), 100_000):
+            left, right = a[i : i + 100_000], b[i : i + 100_000]
+            linked[left, right] = np.einsum("ij,ij->i", vectors[left], vectors[right]) >= least_cosine
     return linked | linked.T
 
 
-def embedding_links(embeddings: DataFrame, folder: str, least_cosine: float = 0.93, block_dimensions: int = 8) -> DataFrame:
+def embedding_links(embeddings: DataFrame, folder: str, least_cosine: float = 0.93, block_dimensions: int = 16) -> DataFrame:
     """Link embeddings (vec_id, label, embedding) of one label whose cosine is at least least_cosine.
 
     Returns one row per vector: vec_id, n_links (other vectors linked directly), component_id
@@ -69,11 +81,13 @@ def embedding_links(embeddings: DataFrame, folder: str, least_cosine: float = 0.
     sizes = classes.groupBy("label", "dimensions").agg(F.count("*").alias("members"))
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
-        ids, copies, block = (rows[c].to_numpy() for c in ("id", "copies", "block"))
-        vectors = rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        linked = linked_pairs(vectors, least_cosine, block_dimensions)
+        first = None
         if rows["block_a"][0] != rows["block_b"][0]:
-            linked &= block[:, None] != block[None, :]
+            rows = rows.sort_by("block")
+            first = int((rows["block"].to_numpy() == rows["block_a"][0].as_py()).sum())
+        ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
+        vectors = rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        linked = linked_pairs(vectors, least_cosine, block_dimensions, first)
         found = linked.any(axis=1)
         roots = links_to_roots(linked, ids)
         return pa.RecordBatch.from_arrays(

@@ -97,6 +97,20 @@ def test_nearest_codes_match_brute_force(spark, shard_rows):
     assert not got
 
 
+def test_links_of_a_label_larger_than_a_piece(spark, folder):
+    rng = np.random.default_rng(3)
+    # Groups of five vectors around a centre each, some of them just below the limit.
+    centres = np.repeat(rng.normal(size=(700, 24)), 5, axis=0)
+    vectors = centres + rng.normal(size=centres.shape) * rng.uniform(0, 0.4, (len(centres), 1))
+    table = spark.createDataFrame([(i, "a", v.tolist()) for i, v in enumerate(vectors)], "vec_id long, label string, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = np.triu(unit @ unit.T >= 0.93, 1)
+    expected = (linked | linked.T).sum(axis=1)
+    got = {r.vec_id: r for r in embedding_links(table, folder).collect()}
+    assert [got[i].n_links for i in range(len(vectors))] == expected.tolist()
+    assert all(got[a].component_id == got[b].component_id for a, b in np.argwhere(linked))
+
+
 def test_repeated_and_missing_ids_in_a_search(spark):
     bits = [[1.0 if i >> b & 1 else -1.0 for b in range(16)] for i in range(8)]
     rows = [(i, row) for i, row in enumerate(bits)]
