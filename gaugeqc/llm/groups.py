@@ -75,7 +75,11 @@ def links_to_roots(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """The smallest id that each row reaches in a symmetric matrix of links."""
     roots = ids.copy()
     while True:
-        reached = np.minimum(roots, np.where(linked, roots[None, :], np.iinfo(np.int64).max).min(axis=1))
+        reached = roots.copy()
+        # Some rows at a time, as the ids of all links take eight times the memory of the matrix.
+        for start in range(0, len(ids), 256):
+            rows = slice(start, start + 256)
+            reached[rows] = np.minimum(roots[rows], np.where(linked[rows], roots, np.iinfo(np.int64).max).min(axis=1))
         if (reached == roots).all():
             return roots
         roots = reached

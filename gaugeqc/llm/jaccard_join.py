@@ -28,6 +28,7 @@ _PICKS = 3  # shingles sampled for each run and level, on average
 _LEVELS = 3
 _SMALL_BUCKET = 64
 _BLOCK = 512
+_SLICE_BYTES = 500_000  # of texts shingled at once; it takes some 60 times as much memory
 _SLACK = 0.15  # more than four standard errors of a sketch
 
 
@@ -61,7 +62,7 @@ def _sketches(documents: DataFrame, words: int, runs: int) -> DataFrame:
     """doc_id, size and digest of the shingle set, a sketch of it, and what each run and level samples."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, "text")):
+        for batch in (part for whole in batches for part in slices(whole, "text", _SLICE_BYTES)):
             shingles, offsets = shingle_sets(batch.column("text"), words)
             sizes, n = np.diff(offsets), batch.num_rows
             text = np.repeat(np.arange(n), sizes)
@@ -202,7 +203,7 @@ def jaccard_join(
     members = likely.join(sizes, "component").join(sets.select(F.col("id").alias("node"), "copies"), "node")
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, "text")):
+        for batch in (part for whole in batches for part in slices(whole, "text", _SLICE_BYTES)):
             shingles, offsets = shingle_sets(batch.column("text"), words)
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(shingles.view(np.int64)))
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], lists], ["id", "component", "members", "copies", "shingles"])
