@@ -26,12 +26,15 @@ def process_readings_batch(batch: DataFrame, rules: DataFrame, out_dir: str, sil
     """Bring the alarms in out_dir up to the newest load time of a batch of landed readings."""
     spark, (alive_path, alarms_path) = batch.sparkSession, (join_path(out_dir, name) for name in ("alive", "alarms"))
     limit = F.make_interval(hours=F.lit(silence_hours))
-    batch = batch.select("station_id", "station_name", "timestamp", "loaded_at").persist()
-    named = with_parsed_time(merge_station_aliases(batch, rules)).withColumn("read_at", F.timestamp_seconds(epoch_seconds("ts")))
-    rows = named.where("read_at <= loaded_at").select("station_id", "read_at", "loaded_at")
+    batch = batch.select("station_id", "station_name", "timestamp", "loaded_at")
+    read_at = F.timestamp_seconds(epoch_seconds("ts")).alias("read_at")
+    # Stored with its times parsed: Spark would otherwise parse the text again for every comparison of read_at.
+    timed = with_parsed_time(merge_station_aliases(batch, rules)).select("station_id", read_at, "loaded_at").persist()
+    rows = timed.where("read_at <= loaded_at")
 
-    clock = batch.agg(F.max("loaded_at")).first()[0]
+    clock = timed.agg(F.max("loaded_at")).first()[0]
     if clock is None:
+        timed.unpersist()
         return
     heard = rows.groupBy("station_id", F.col("loaded_at").alias("since")).agg(F.max("read_at").alias("last"))
     spans = heard.where(F.col("last") + limit >= F.col("since")).withColumn("clock", F.lit(clock))
@@ -50,15 +53,24 @@ def process_readings_batch(batch: DataFrame, rules: DataFrame, out_dir: str, sil
     now = F.greatest(F.max("clock").over(Window.partitionBy("station_id")), F.lit(clock))
     silences = alive.select("station_id", "last", (F.col("last") + limit).alias("raised_at"), F.lead("since").over(station).alias("cleared_at"), now.alias("now"))
     silences = silences.where(F.coalesce("cleared_at", "now") > F.col("raised_at")).drop("now")
-    measured = rows.join(silences.select("station_id", "last", "raised_at"), "station_id").where(
-        "loaded_at > raised_at AND read_at > last AND read_at <= raised_at"
-    ).select("station_id", "raised_at")
+    measured = late_alarms(rows, silences)
     known = read_versions(spark, alarms_path, ALARMS)
     if known is not None:
         measured = measured.unionByName(known.where("withdrawn").select("station_id", "raised_at"))
     alarms = silences.join(measured.distinct().withColumn("found", F.lit(True)), ["station_id", "raised_at"], "left")
     write_table(alarms.select("station_id", "last", "raised_at", "cleared_at", F.coalesce("found", F.lit(False)).alias("withdrawn")), alarms_path)
-    batch.unpersist()
+    timed.unpersist()
+
+
+def late_alarms(rows: DataFrame, silences: DataFrame) -> DataFrame:
+    """station_id and raised_at of silences in which the station had measured, by rows that landed after the alarm.
+
+    Rows and silences meet by station and day, so a row is compared with the silences of its day
+    only, not with all that its station ever had.
+    """
+    days = F.explode(F.sequence(F.to_date("last"), F.to_date("raised_at"))).alias("day")
+    found = rows.withColumn("day", F.to_date("read_at")).join(silences.select("station_id", "last", "raised_at", days), ["station_id", "day"])
+    return found.where("loaded_at > raised_at AND read_at > last AND read_at <= raised_at").select("station_id", "raised_at")
 
 
 def read_alarms(spark, out_dir: str) -> DataFrame:

@@ -72,6 +72,17 @@ def test_alarms_match_the_definition(spark, tmp_path, seed, batches):
     assert sorted(map(tuple, silence.read_alarms(spark, str(tmp_path)).collect()), key=str) == sorted(expected, key=str)
 
 
+def test_rows_meet_only_the_silences_of_their_day(spark):
+    # Made-up station with a silence every second day and a row in each, landed a week late.
+    start = dt.datetime(2024, 1, 1, 12)
+    silences = spark.createDataFrame([("g", start + 2 * i * DAY, start + (2 * i + 1) * DAY) for i in range(300)], "station_id string, last timestamp, raised_at timestamp")
+    rows = spark.createDataFrame([("g", start + (2 * i + 0.5) * DAY, start + (2 * i + 7) * DAY) for i in range(300)], "station_id string, read_at timestamp, loaded_at timestamp")
+    found = silence.late_alarms(rows, silences)
+    assert sorted(r["raised_at"] for r in found.collect()) == [start + (2 * i + 1) * DAY for i in range(300)]
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line]
+    assert len(joins) == 1 and "(day#" in joins[0]
+
+
 def test_rollup_equals_the_batch_rollup_after_every_batch(spark, tmp_path):
     rows = made_up(5, stations=2, days=100)
     random.Random(1).shuffle(rows)
