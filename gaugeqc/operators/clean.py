@@ -53,10 +53,12 @@ def alias_map(stations: DataFrame, rules: DataFrame) -> DataFrame:
 def merge_station_aliases(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Give rows of aliased stations their canonical station_id and station_name.
 
-    station_type and has_rain_gauge are left as landed.
+    station_type and has_rain_gauge are left as landed. The map has one row per station id that a rule
+    renames, so it is broadcast: the readings stay where they are, instead of meeting by station,
+    where all rows of a busy one land in a single task.
     """
     mapping = alias_map(readings, rules)
-    joined = readings.join(mapping, "station_id", "left")
+    joined = readings.join(F.broadcast(mapping), "station_id", "left")
     cols = [
         F.coalesce("_alias_id", "station_id").alias("station_id")
         if c == "station_id"
