@@ -85,14 +85,16 @@ def dedup_keep_first(df: DataFrame, *within: str) -> DataFrame:
     The row kept is the first loaded: lowest source_file (code-point order), then
     lowest line_no, then earliest loaded_at; rows still tied are identical copies.
 
-    Written as `row_number() == 1` over the key, which Spark plans with a partial
-    WindowGroupLimit before the shuffle: each map task forwards at most one row per
-    key, so a key landed thousands of times (a re-delivered history, a hot gauge)
-    is reduced map-side instead of arriving whole in one window group.
+    Rows are dealt out by key before anything is sorted. Spark would otherwise first sort all that a
+    task has read, at full width, to drop the few repeats in it. The number of partitions is stated,
+    as Spark then keeps them all instead of joining them into a few large ones, so a task sorts
+    little. A key that landed very often makes its task sort longer, on disk if need be.
     """
-    tkey = F.when(F.col("ts").isNull(), F.col("timestamp"))
-    w = Window.partitionBy(*within, "station_id", "ts", tkey).orderBy("source_file", "line_no", "loaded_at")
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = [*within, "station_id", "ts", "_text"]
+    w = Window.partitionBy(*key).orderBy("source_file", "line_no", "loaded_at")
+    dealt = df.withColumn("_text", F.when(F.col("ts").isNull(), F.col("timestamp"))).repartition(partitions, *key)
+    return dealt.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "_text")
 
 
 def clean_readings(readings: DataFrame, rules: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

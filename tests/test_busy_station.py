@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeqc.operators.clean import merge_station_aliases
+from gaugeqc.operators.clean import clean_readings, merge_station_aliases
 from tests.test_streaming import READINGS_SCHEMA, _rules
 
 
@@ -27,3 +27,8 @@ def _rows_by_task(df):
 
 def test_merging_aliases_leaves_rows_where_they_are(spark, busy):
     assert _rows_by_task(merge_station_aliases(busy, _rules(spark))) == [500] * 8
+
+
+def test_deduplication_deals_a_station_to_all_partitions(spark, busy):
+    per_task = _rows_by_task(clean_readings(busy, _rules(spark)))
+    assert sum(per_task) == 4000 and len(per_task) == int(spark.conf.get("spark.sql.shuffle.partitions"))
