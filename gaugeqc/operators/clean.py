@@ -77,6 +77,16 @@ def with_parsed_time(df: DataFrame) -> DataFrame:
     return df.withColumn("ts", parse_reading_time("timestamp"))
 
 
+def dealt_out(df: DataFrame, *key: str) -> DataFrame:
+    """The rows, with all those of a key in one task and the keys spread over the session's shuffle partitions.
+
+    Spark would otherwise first sort all that a task has read, at full width, to drop the few repeats
+    in it. The number of partitions is stated, as Spark then keeps them all instead of joining them
+    into a few large ones, so a task sorts little.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def dedup_keep_first(df: DataFrame, *within: str) -> DataFrame:
     """Keep one whole row per (station_id, ts), or per (station_id, timestamp text) when ts is NULL.
 
@@ -85,15 +95,12 @@ def dedup_keep_first(df: DataFrame, *within: str) -> DataFrame:
     The row kept is the first loaded: lowest source_file (code-point order), then
     lowest line_no, then earliest loaded_at; rows still tied are identical copies.
 
-    Rows are dealt out by key before anything is sorted. Spark would otherwise first sort all that a
-    task has read, at full width, to drop the few repeats in it. The number of partitions is stated,
-    as Spark then keeps them all instead of joining them into a few large ones, so a task sorts
-    little. A key that landed very often makes its task sort longer, on disk if need be.
+    Rows are dealt out by key before anything is sorted. A key that landed very often makes its task
+    sort longer, on disk if need be.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = [*within, "station_id", "ts", "_text"]
     w = Window.partitionBy(*key).orderBy("source_file", "line_no", "loaded_at")
-    dealt = df.withColumn("_text", F.when(F.col("ts").isNull(), F.col("timestamp"))).repartition(partitions, *key)
+    dealt = dealt_out(df.withColumn("_text", F.when(F.col("ts").isNull(), F.col("timestamp"))), *key)
     return dealt.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "_text")
 
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeqc.config import DEFAULT_POLICY, METRICS, GapPolicy
 from gaugeqc.functions import epoch_seconds, from_epoch_seconds, hours_from_tenths, seconds_between
-from gaugeqc.operators.clean import typed_readings
+from gaugeqc.operators.clean import dealt_out, typed_readings
 from gaugeqc.operators.gaps import GAP_COLUMNS, gap_class
-from gaugeqc.operators.sequence import running_total, with_previous
+from gaugeqc.operators.sequence import with_previous
 
 INTERPOLATED_COLUMNS = ("station_id", "ts", *METRICS, "is_interpolated")
 
@@ -65,18 +65,42 @@ def regular_series(interpolated: DataFrame, policy: GapPolicy = DEFAULT_POLICY)
     later of two equally near). Of several, an observed one comes first, then the nearest,
     then the earliest. Slots inside a segment without a reading are missing and hold NULLs.
     A hole is at most medium_max long, so each row adds a bounded number of missing slots.
+
+    The rows are read twice and shuffled by station and day; pass them as a stored table.
     """
-    x = with_previous(interpolated, "station_id", "ts")
-    cut = F.coalesce(seconds_between("prev_ts", "ts") > policy.medium_max, F.lit(False))
-    rows = running_total(x.withColumn("_cut", cut.cast("long")), ["_cut"])
     at = epoch_seconds("ts")
     slot = F.floor((at * 2 + policy.cadence) / (2 * policy.cadence)).cast("long") * policy.cadence
-    best = rows.groupBy("station_id", (F.col("cum__cut") + 1).alias("segment"), slot.alias("_slot")).agg(
-        F.min(F.struct("is_interpolated", F.abs(at - slot).alias("_off"), "ts", *METRICS)).alias("_row")
+    rows = interpolated.where(F.col("ts").isNotNull()).withColumn("_slot", slot)
+    dealt = dealt_out(rows.withColumn("_day", F.floor(F.col("_slot") / 86400)), "station_id", "_day")
+    best = dealt.groupBy("station_id", "_day", "_slot").agg(
+        F.min(F.struct("is_interpolated", F.abs(at - F.col("_slot")).alias("_off"), "ts", *METRICS)).alias("_row"),
+        F.min("ts").alias("_first"),
+        F.max("ts").alias("_last"),
+    )
+
+    def cut(before: str, after: str) -> Column:
+        return F.coalesce(seconds_between(before, after) > policy.medium_max, F.lit(False)).cast("long")
+
+    in_day = Window.partitionBy("station_id", "_day").orderBy("_slot")
+    slots = best.select("*", F.lag("_slot").over(in_day).alias("_slot_before"), F.lag("_last").over(in_day).alias("_ts_before"))
+    slots = slots.withColumn("_cut", cut("_ts_before", "_first"))
+    # A day needs to know of earlier ones only their last reading and how often they were cut.
+    days = slots.groupBy("station_id", "_day").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.max("_slot").alias("_slot"), F.sum("_cut").alias("_cuts")
     )
-    slots = with_previous(best.withColumn("slot", from_epoch_seconds("_slot")), ["station_id", "segment"], "slot", ["_slot"])
-    first = F.coalesce(F.col("prev__slot") + policy.cadence, F.col("_slot"))
-    every = slots.withColumn("_at", F.explode(F.sequence(first, F.col("_slot"), F.lit(policy.cadence).cast("long"))))
+    in_time = Window.partitionBy("station_id").orderBy("_day")
+    days = days.select("*", F.lag("_slot").over(in_time).alias("_day_before"), F.lag("_last").over(in_time).alias("_ts_before"))
+    days = days.withColumn("_day_cut", cut("_ts_before", "_first"))
+    cuts = F.sum(F.col("_cuts") + F.col("_day_cut")).over(in_time) - F.col("_cuts")
+    days = days.select("station_id", "_day", "_day_before", "_day_cut", cuts.alias("_cuts"))
+
+    joined = slots.join(days, ["station_id", "_day"], "left")
+    segment = F.col("_cuts") + F.sum("_cut").over(in_day) + 1
+    starts = F.when(F.col("_slot_before").isNull(), F.col("_day_cut")).otherwise(F.col("_cut")) == 1
+    before = F.when(~starts, F.coalesce("_slot_before", "_day_before"))
+    first = F.coalesce(before + policy.cadence, F.col("_slot"))
+    series = joined.select("station_id", segment.alias("segment"), "_slot", "_row", first.alias("_from"))
+    every = series.withColumn("_at", F.explode(F.sequence("_from", "_slot", F.lit(policy.cadence).cast("long"))))
     held = F.col("_at") == F.col("_slot")
     return every.select(
         "station_id",

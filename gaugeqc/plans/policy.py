@@ -50,7 +50,8 @@ def interpolate_short_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def regular_series_job(spark: SparkSession, folder: str) -> DataFrame:
-    return H.regular_series(H.interpolate_short_gaps(clean_from(spark, folder)))
+    filled = H.interpolate_short_gaps(clean_from(spark, folder))
+    return H.regular_series(write_table(filled, join_path(scratch_path(spark, "series"), "interpolated")))
 
 
 def excluded_days_job(spark: SparkSession, folder: str) -> DataFrame:

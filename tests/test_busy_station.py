@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeqc.operators.clean import clean_readings, merge_station_aliases
+from gaugeqc.operators.handling import regular_series
 from tests.test_streaming import READINGS_SCHEMA, _rules
 
 
@@ -32,3 +33,19 @@ def test_merging_aliases_leaves_rows_where_they_are(spark, busy):
 def test_deduplication_deals_a_station_to_all_partitions(spark, busy):
     per_task = _rows_by_task(clean_readings(busy, _rules(spark)))
     assert sum(per_task) == 4000 and len(per_task) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+
+def test_regular_series_shuffles_few_times(spark, busy, tmp_path):
+    metrics = [F.lit(1.0).alias(m) for m in ("stage_ft", "flow_cfs", "precipitation_in", "h2o_temperature_c")]
+    rows = busy.select("station_id", F.col("timestamp").cast("timestamp_ntz").alias("ts"), *metrics, F.lit(False).alias("is_interpolated"))
+    rows.write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    assert _plan(regular_series(rows)).count("Exchange hashpartitioning") <= 4
+    # 4000 minutes from midnight touch the slots from 0:00 to 66:45, the nearest one to the last minute.
+    assert regular_series(rows).count() == 268
