@@ -69,7 +69,7 @@ def process_readings_batch(
         gap_intervals(series, policy)
         .where(_in_or_across(months))
         .select(*GAP_COLUMNS, end_month.alias(END_MONTH))
-        .checkpoint()
+        .persist()
     )
     stored = read_versions(spark, gaps_path, GAPS_SCHEMA)
     result = revised
@@ -84,6 +84,7 @@ def process_readings_batch(
         )
         result = kept.unionByName(revised).unionByName(markers)
     write_table(result.hint("rebalance", END_MONTH), gaps_path, [END_MONTH], update=True)
+    revised.unpersist()
 
 
 def read_gaps(spark, gaps_path: str) -> DataFrame:

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeqc.config import CLEAN_COLUMNS
-from gaugeqc.operators.clean import aliased_readings, clean_readings, dedup_keep_first
-from gaugeqc.session import checkpoint_dir
+from gaugeqc.operators.clean import aliased_readings, dedup_keep_first
 from gaugeqc.sources.sinks import read_versions, write_table
 
 MONTH = "ts_month"
@@ -41,29 +40,28 @@ def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
 def merge_clean_rows(spark: SparkSession, path: str, incoming: DataFrame) -> list:
     """Upsert rows already in clean-table shape into the table at path; returns the touched months.
 
-    Incoming rows are first reduced to one per key and checkpointed, so finding the
+    Incoming rows are first reduced to one per key and kept at hand, so finding the
     touched months and merging them read the batch once; for each touched month, the stored
     rows and the incoming ones are merged keep-first, and a new version of those months alone
     is written. The rows are clustered by (month, station) with a rebalance and sorted by
     station and time, the load's layout; a busy month is split over several write tasks.
     """
-    checkpoint_dir(spark)
-    rows = with_month(dedup_keep_first(incoming.select(*CLEAN_COLUMNS))).checkpoint()
+    batch = rows = with_month(dedup_keep_first(incoming.select(*CLEAN_COLUMNS))).persist()
     months = [r[MONTH] for r in rows.select(MONTH).distinct().collect()]
-    if not months:
-        return []
-    stored = read_versions(spark, path)
+    stored = read_versions(spark, path) if months else None
     if stored is not None:
         earlier = stored.where(in_months(MONTH, months)).select(*CLEAN_COLUMNS)
         rows = with_month(dedup_keep_first(earlier.unionByName(rows.select(*CLEAN_COLUMNS))))
-    ordered = rows.hint("rebalance", MONTH, "station_id").sortWithinPartitions(MONTH, "station_id", "ts")
-    write_table(ordered, path, [MONTH], update=True)
+    if months:
+        ordered = rows.hint("rebalance", MONTH, "station_id").sortWithinPartitions(MONTH, "station_id", "ts")
+        write_table(ordered, path, [MONTH], update=True)
+    batch.unpersist()
     return months
 
 
 def merge_batch(spark: SparkSession, path: str, batch: DataFrame, rules: DataFrame) -> list:
     """Merge a batch of landed readings (aliases merged, times parsed, keep-first) into the table."""
-    return merge_clean_rows(spark, path, clean_readings(batch, rules))
+    return merge_clean_rows(spark, path, aliased_readings(batch, rules))
 
 
 def apply_batches(spark: SparkSession, path: str, readings: DataFrame, rules: DataFrame) -> None:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeqc.operators import clean
 from gaugeqc.operators.clean import clean_readings, merge_station_aliases
 from gaugeqc.operators.handling import regular_series
+from gaugeqc.streaming import merge
 from tests.test_streaming import READINGS_SCHEMA, _rules
 
 
@@ -49,3 +51,13 @@ def test_regular_series_shuffles_few_times(spark, busy, tmp_path):
     assert _plan(regular_series(rows)).count("Exchange hashpartitioning") <= 4
     # 4000 minutes from midnight touch the slots from 0:00 to 66:45, the nearest one to the last minute.
     assert regular_series(rows).count() == 268
+
+
+
+def test_a_batch_is_deduplicated_once_before_it_is_merged(spark, busy, tmp_path, monkeypatch):
+    calls, real = [], clean.dedup_keep_first
+    for module in (clean, merge):
+        monkeypatch.setattr(module, "dedup_keep_first", lambda *args: calls.append(1) or real(*args))
+    merge.merge_batch(spark, str(tmp_path / "readings"), busy, _rules(spark))
+    assert len(calls) == 1
+    assert merge.read_clean_table(spark, str(tmp_path / "readings")).count() == 4000
