@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugeqc.config import CLEAN_COLUMNS, DEFAULT_POLICY, METRICS, GapPolicy
 from gaugeqc.functions import minutes_tenths, round_tenths, seconds_between
-from gaugeqc.operators.clean import aliased_readings, clean_readings
+from gaugeqc.operators.clean import aliased_readings, clean_readings, dealt_out
 from gaugeqc.operators.gaps import GAP_COLUMNS, gap_intervals, score_gaps
 from gaugeqc.operators.handling import gap_policy_rollup
 from gaugeqc.operators.sequence import running_total, with_previous
@@ -81,14 +81,13 @@ def clean_readings_history(readings: DataFrame, rules: DataFrame) -> DataFrame:
 
     The clean table at an instant T holds the rows with valid_from <= T and valid_to NULL or
     later than T. A landed row opens a version when it comes before all earlier landed rows of its
-    station and time in keep-first order (source_file, then line_no). Lines landed again are
-    reduced to their first landing before the shuffle, so what is left for one station and time
-    is at most one row per line reporting it.
+    station and time in keep-first order (source_file, then line_no). Lines landed again count by
+    their first landing.
     """
     rows = aliased_readings(readings, rules).withColumn("_text", F.when(F.col("ts").isNull(), F.col("timestamp")))
     key = ["station_id", "ts", "_text"]
     again = Window.partitionBy(*key, "source_file", "line_no").orderBy("loaded_at")
-    landed = rows.withColumn("_n", F.row_number().over(again)).where(F.col("_n") == 1)
+    landed = dealt_out(rows, *key).withColumn("_n", F.row_number().over(again)).where(F.col("_n") == 1)
     in_time = Window.partitionBy(*key).orderBy("loaded_at", "source_file", "line_no")
     line = F.struct("source_file", "line_no")
     best = F.min(line).over(in_time.rowsBetween(Window.unboundedPreceding, -1))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gaugeqc.operators import clean
 from gaugeqc.operators.clean import clean_readings, merge_station_aliases
 from gaugeqc.operators.handling import regular_series
+from gaugeqc.operators.history import clean_readings_history
 from gaugeqc.streaming import merge
 from tests.test_streaming import READINGS_SCHEMA, _rules
 
@@ -61,3 +62,14 @@ def test_a_batch_is_deduplicated_once_before_it_is_merged(spark, busy, tmp_path,
     merge.merge_batch(spark, str(tmp_path / "readings"), busy, _rules(spark))
     assert len(calls) == 1
     assert merge.read_clean_table(spark, str(tmp_path / "readings")).count() == 4000
+
+
+
+def _all_partitions(spark):
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+
+def test_history_deals_a_station_to_all_partitions(spark, busy):
+    per_task = _rows_by_task(clean_readings_history(busy, _rules(spark)))
+    assert sum(per_task) == 4000 and len(per_task) == _all_partitions(spark)
