@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeqc.config import METRICS
 from gaugeqc.functions import parse_reading_time, strip_ws
-from gaugeqc.operators.clean import alias_map, rule_matches
+from gaugeqc.operators.clean import alias_map, dealt_out, rule_matches
 from gaugeqc.operators.joins import attach_totals
 from gaugeqc.operators.profile import rank_rows
 from gaugeqc.session import checkpoint_dir
@@ -208,8 +208,8 @@ def redundant_exports(aliased: DataFrame) -> DataFrame:
 
 def conflicting_duplicates(aliased: DataFrame) -> DataFrame:
     """Station times reported with at least two different value versions, and the row kept."""
-    rows = aliased.where(F.col("ts").isNotNull())
-    g = rows.groupBy("station_id", "ts").agg(
+    rows = aliased.where(F.col("ts").isNotNull()).select("station_id", "ts", "source_file", "line_no", "loaded_at", *VALUE_COLUMNS)
+    g = dealt_out(rows, "station_id", "ts").groupBy("station_id", "ts").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct(F.struct(*VALUE_COLUMNS)).alias("n_versions"),
         F.min(F.struct("source_file", "line_no", "loaded_at")).alias("_kept"),

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeqc.operators import clean
-from gaugeqc.operators.clean import clean_readings, merge_station_aliases
+from gaugeqc.operators.clean import aliased_readings, clean_readings, merge_station_aliases
+from gaugeqc.operators.diagnostics import conflicting_duplicates
 from gaugeqc.operators.handling import regular_series
 from gaugeqc.operators.history import clean_readings_history
 from gaugeqc.streaming import merge
@@ -73,3 +74,10 @@ def _all_partitions(spark):
 def test_history_deals_a_station_to_all_partitions(spark, busy):
     per_task = _rows_by_task(clean_readings_history(busy, _rules(spark)))
     assert sum(per_task) == 4000 and len(per_task) == _all_partitions(spark)
+
+
+
+def test_conflicts_of_a_station_are_found_in_all_partitions(spark, busy):
+    twice = busy.unionByName(busy.withColumn("source_file", F.lit("b.csv")).withColumn("stage_ft", F.lit("1.5")))
+    per_task = _rows_by_task(conflicting_duplicates(aliased_readings(twice, _rules(spark))))
+    assert sum(per_task) == 4000 and len(per_task) == _all_partitions(spark)
