@@ -19,9 +19,13 @@ BLANK_NAMES = {
 
 
 def station_inventory(clean: DataFrame) -> DataFrame:
-    """Rows per (station_id, station_type): a site split under two ids or two types shows twice."""
-    return clean.groupBy("station_id", "station_type").agg(
-        F.min("station_name").alias("station_name"), F.count(F.lit(1)).alias("n")
+    """Rows per (station_id, station_type): a site split under two ids or two types shows twice.
+
+    Rows are counted per name first, since Spark sorts all rows to find the smallest of their texts.
+    """
+    names = clean.groupBy("station_id", "station_type", "station_name").agg(F.count(F.lit(1)).alias("n"))
+    return names.groupBy("station_id", "station_type").agg(
+        F.min("station_name").alias("station_name"), F.sum("n").alias("n")
     ).select("station_id", "station_type", "station_name", "n")
 
 

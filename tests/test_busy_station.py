@@ -10,6 +10,7 @@ from gaugeqc.operators.clean import aliased_readings, clean_readings, merge_stat
 from gaugeqc.operators.diagnostics import conflicting_duplicates
 from gaugeqc.operators.handling import regular_series
 from gaugeqc.operators.history import clean_readings_history
+from gaugeqc.operators.profile import station_inventory
 from gaugeqc.streaming import merge
 from tests.test_streaming import READINGS_SCHEMA, _rules
 
@@ -81,3 +82,9 @@ def test_conflicts_of_a_station_are_found_in_all_partitions(spark, busy):
     twice = busy.unionByName(busy.withColumn("source_file", F.lit("b.csv")).withColumn("stage_ft", F.lit("1.5")))
     per_task = _rows_by_task(conflicting_duplicates(aliased_readings(twice, _rules(spark))))
     assert sum(per_task) == 4000 and len(per_task) == _all_partitions(spark)
+
+
+
+def test_inventory_counts_rows_without_sorting_them(spark, busy):
+    first_step = [line for line in _plan(station_inventory(busy)).splitlines() if "Aggregate" in line or " Sort " in line][-1]
+    assert "HashAggregate" in first_step
