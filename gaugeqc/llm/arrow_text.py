@@ -61,6 +61,12 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS[:n], _INVERSES[:n]
 
 
+def forget_powers() -> None:
+    """Drop the stored powers; they take 16 bytes for each byte of the longest input so far, or twice that."""
+    global _POWERS, _INVERSES
+    _POWERS = _INVERSES = np.ones(1, np.uint64)
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of data[start:end] for every span, from running sums of one polynomial."""
     powers, inverses = _powers(len(data) + 1)

@@ -1,9 +1,14 @@
-"""A bounded memory of computed values for streams in which the same keys keep coming back."""
+"""Memory of Python tasks: computed values kept for keys that come back, and what is free given back."""
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable
 
+import pyarrow as pa
+
+from gaugeqc.llm import arrow_text
+
 
 class Memo(dict):
     """A dict that computes missing values; it holds at most 2 * size of the latest keys."""
@@ -21,3 +26,16 @@ class Memo(dict):
             self.clear()
         self[key] = value
         return value
+
+
+def release_memory() -> None:
+    """Give memory that this process no longer uses back to the system.
+
+    Spark keeps Python processes for later tasks, and what they hold on to counts against the
+    executor's memory while the next step runs.
+    """
+    arrow_text.forget_powers()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
