@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeqc.llm.memo import releasing_memory
 from gaugeqc.session import join_path
 
 
@@ -19,6 +20,7 @@ def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table],
     where groups are many and small. Null keys form a group.
     """
 
+    @releasing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
         last = None

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from gaugeqc.llm.arrow_text import mix, slices, word_hashes
 from gaugeqc.llm.groups import connected_components, in_blocks, links_to_roots, map_groups
+from gaugeqc.llm.memo import releasing_memory
 from gaugeqc.session import join_path, scratch_path
 from gaugeqc.sources.tables import read_table
 
@@ -61,6 +62,7 @@ def _runs(threshold: float, recall: float) -> int:
 def _sketches(documents: DataFrame, words: int, runs: int) -> DataFrame:
     """doc_id, size and digest of the shingle set, a sketch of it, and what each run and level samples."""
 
+    @releasing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text", _SLICE_BYTES)):
             shingles, offsets = shingle_sets(batch.column("text"), words)
@@ -202,6 +204,7 @@ def jaccard_join(
     sizes = likely.groupBy("component").agg(F.count("*").alias("members"))
     members = likely.join(sizes, "component").join(sets.select(F.col("id").alias("node"), "copies"), "node")
 
+    @releasing_memory
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text", _SLICE_BYTES)):
             shingles, offsets = shingle_sets(batch.column("text"), words)

@@ -19,10 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeqc.llm.arrow_text import mix, slices, span_hashes
+from gaugeqc.llm.memo import releasing_memory
 from gaugeqc.sources.tables import read_table
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _UNSEEN = np.log2(1 / 100_000)  # what is left for a letter is spread over about as many as there are
+_SLICE_BYTES = 500_000  # of texts judged at once; it takes some 200 times as much memory
+_JUDGEMENT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())])
 _LETTER = np.zeros(sys.maxunicode + 1, bool)
 
 
@@ -204,11 +207,13 @@ def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFram
     """
     shared = documents.sparkSession.sparkContext.broadcast(models)
 
-    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @releasing_memory
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         models = shared.value
+        names = np.array([*models.languages, "und"], object)
         for texts in batches:
-            parts = [pd.DataFrame({"lang_pred": [], "score": [], "rejected": []}).astype({"lang_pred": str, "rejected": bool})]
-            for part in slices(pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"]), "text"):
+            parts = [pa.array([], _JUDGEMENT)]
+            for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", _SLICE_BYTES):
                 bits, letters = models.entropies([t or "" for t in part.column(0).to_pylist()])
                 if not models.models:
                     bits = np.zeros((len(bits), 1))
@@ -219,12 +224,12 @@ def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFram
                 rejected = unknown.copy()
                 if models.limits is not None:
                     rejected |= least > models.limits[best, _length_class(letters)]
-                names = np.array([*models.languages, "und"], object)
-                parts.append(pd.DataFrame({"lang_pred": names[np.where(unknown, -1, best)], "score": np.where(unknown, 0.0, score), "rejected": rejected}))
-            yield pd.concat(parts, ignore_index=True)
+                columns = names[np.where(unknown, -1, best)], np.where(unknown, 0.0, score), rejected
+                parts.append(pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _JUDGEMENT)], fields=[*_JUDGEMENT]))
+            yield pa.concat_arrays(parts)
 
     # Marked so that a later filter on one of the fields does not judge every text twice.
-    judge = F.pandas_udf(judge, "lang_pred string, score double, rejected boolean").asNondeterministic()
+    judge = F.arrow_udf(judge, "lang_pred string, score double, rejected boolean").asNondeterministic()
     kept = [c for c in documents.columns if c not in ("lang_pred", "score", "rejected", "judged")]
     judged = documents.select(*kept).withColumn("judged", judge("text"))
     return judged.select(*kept, "judged.lang_pred", "judged.score", "judged.rejected")

@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeqc.llm.arrow_text import LOWER, WORD_BYTE, slices, span_hashes, text_buffers
+from gaugeqc.llm.memo import releasing_memory
 from gaugeqc.session import join_path, scratch_path
 from gaugeqc.sources.tables import read_table
 
 _WORD_BITS = 8  # a line's hash ends in its number of words, up to 255
 _MOST_WORDS = 2**_WORD_BITS - 1
+_SLICE_BYTES = 500_000  # of texts hashed at once; it takes some 70 times as much memory
 _BLOCK_COLUMNS = ["doc_id", "text_hash", "earlier", "start", "end"]
 _BLOCK_SCHEMA = ", ".join(f"{name} long" for name in _BLOCK_COLUMNS)
 
@@ -147,8 +149,9 @@ def repeats(a: list[int], b: list[int], least_words: int) -> Iterator[tuple[int,
 
 
 def _read_lines(documents: DataFrame) -> DataFrame:
+    @releasing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, "text")):
+        for batch in (part for whole in batches for part in slices(whole, "text", _SLICE_BYTES)):
             hashes, offsets = line_hashes(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:2], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes))], ["doc_id", "text_hash", "lines"]
@@ -168,6 +171,7 @@ def _worded_runs(hashes: np.ndarray, offsets: np.ndarray, least_words: int) -> t
 def _shared_runs(lines: DataFrame, least_words: int) -> DataFrame:
     """Runs that an earlier document has: doc_id, run, earlier (the first document with it) and places, in all documents."""
 
+    @releasing_memory
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column("lines")
@@ -212,6 +216,7 @@ def covered_blocks(lines: np.ndarray, firsts: dict[int, int], least_words: int)
 
 
 def _cut_frequent(least_words: int):
+    @releasing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
@@ -227,6 +232,7 @@ def _cut_frequent(least_words: int):
 
 
 def _align(least_words: int):
+    @releasing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []

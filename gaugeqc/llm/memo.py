@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Callable
+import functools
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 
@@ -39,3 +40,15 @@ def release_memory() -> None:
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
         trim(0)
+
+
+def releasing_memory(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Let the function that a Python task applies to its batches give back memory before it starts and when it is done."""
+
+    @functools.wraps(run)
+    def released(batches: Iterator) -> Iterator:
+        release_memory()
+        yield from run(batches)
+        release_memory()
+
+    return released

@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 
 from gaugeqc.llm.arrow_text import slices
 from gaugeqc.llm.bpe_automaton import BYTE_CHARS
-from gaugeqc.llm.memo import release_memory
+from gaugeqc.llm.memo import releasing_memory
 from gaugeqc.session import scratch_path
 from gaugeqc.sources.tables import read_table
 
@@ -78,8 +78,8 @@ def token_pieces(
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * keep_ids
     end = np.array([end_id], "<u4").tobytes()
 
+    @releasing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        release_memory()
         encode = _tokenizer(tokenizer_path).encode
         for batch in (part for whole in batches for part in slices(whole, "text")):
             rows = []
@@ -91,8 +91,6 @@ def token_pieces(
                     rows.append((*row, piece) if keep_ids else row)
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i == 5 else pa.int64()) for i, c in enumerate(zip(*rows))], names)
-        batch = text = rows = None
-        release_memory()
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, ", ".join(f"{n} {'binary' if n == 'ids' else 'long'}" for n in names)
