@@ -1,10 +1,12 @@
 """N-gram Jaccard join by chosen paths: documents whose sets of five-word shingles are alike.
 
-Documents with equal sets count as one. Each run samples a few shingles of every set, by a hash
-so that similar sets mostly sample the same ones, and puts documents that share one into a
-bucket. Small buckets are compared at once; large ones are split again by further samples. Runs
-repeat until a pair at the threshold is found with the wanted probability. Sketches only choose
-what is worth comparing: links are decided on whole shingle sets.
+Documents with equal sets count as one. A few shingles of every set are sampled, by a hash so that
+similar sets mostly sample the same ones, and documents that share one are put into a bucket. Small
+buckets are compared at once; large ones are split again by a further shingle of each set, chosen by a
+hash that differs from bucket to bucket. A set goes into one part only, so splitting never multiplies the
+rows of a large group. As many shingles are sampled at first as it takes to find a pair at the threshold with
+the wanted probability. Sketches only choose what is worth comparing: links are decided on whole
+shingle sets.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from gaugeqc.sources.tables import read_table
 
 _BITS = 46  # of a shingle's hash; the rest of a 64-bit integer numbers the texts of a slice
 _BINS = 128
-_PICKS = 3  # shingles sampled for each run and level, on average
+_STEPS = 64  # shingles of a set to split large buckets by
 _LEVELS = 3
 _SMALL_BUCKET = 64
 _BLOCK = 512
@@ -53,14 +55,16 @@ def shingle_sets(column: pa.Array, words: int = 5) -> tuple[np.ndarray, np.ndarr
     return keys & np.uint64(2**_BITS - 1), np.searchsorted(text, np.arange(len(sizes) + 1).astype(np.uint64))
 
 
-def _runs(threshold: float, recall: float) -> int:
-    """Runs after which a pair at the threshold was missed in all, on all levels, with 1 - recall."""
-    found = (1 - math.exp(-threshold * _PICKS)) ** _LEVELS
-    return math.ceil(math.log(1 - recall) / math.log(1 - found))
+def _first_picks(threshold: float, recall: float) -> int:
+    """Shingles to sample at first, so that a pair at the threshold stays together on one path with probability recall.
+
+    A tenth more than that takes on average, as the steps of two sets may agree less often than expected.
+    """
+    return math.ceil(-1.1 * math.log(1 - recall) / threshold**_LEVELS)
 
 
-def _sketches(documents: DataFrame, words: int, runs: int) -> DataFrame:
-    """doc_id, size and digest of the shingle set, a sketch of it, and what each run and level samples."""
+def _sketches(documents: DataFrame, words: int, first_picks: int) -> DataFrame:
+    """doc_id, size and digest of the shingle set, a sketch of it, the shingles sampled at first, and steps to split by."""
 
     @releasing_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,49 +81,45 @@ def _sketches(documents: DataFrame, words: int, runs: int) -> DataFrame:
             first = np.flatnonzero(np.diff(bins, prepend=-1))
             sketch = np.zeros(n * _BINS, np.uint16)
             sketch[bins[first]] = (mix(shingles[first]) % np.uint64(65535)).astype(np.uint16) + 1
-            picks, owners = [], []
-            limit = (np.minimum(_PICKS / np.maximum(sizes, 1), 1) * 2.0**53)[text]
-            for turn in range(runs * _LEVELS):
-                rolled = mix(shingles ^ np.uint64((turn + 1) * 0x632BE59BD9B4E019 % 2**64))
-                chosen = np.flatnonzero((rolled >> np.uint64(11)).astype(np.float64) < limit)
-                picks.append(rolled[chosen].view(np.int64))
-                owners.append(text[chosen] * (runs * _LEVELS) + turn)
-            owner = np.concatenate(owners)
-            order = np.argsort(owner, kind="stable")
-            inner = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n * runs * _LEVELS))])
-            lists = pa.ListArray.from_arrays(pa.array(inner, pa.int32()), pa.array(np.concatenate(picks)[order]))
+            # A step is what the sketch has in the next range that is not empty.
+            ranges = np.where(np.tile(sketch.reshape(n, _BINS), 2) != 0, np.arange(2 * _BINS, dtype=np.int16), np.int16(2 * _BINS - 1))
+            following = np.minimum.accumulate(ranges[:, ::-1], axis=1)[:, ::-1][:, : _BINS : _BINS // _STEPS] % _BINS
+            steps = np.take_along_axis(sketch.reshape(n, _BINS), following, axis=1).astype(np.int32)
+            rolled = mix(shingles ^ np.uint64(0x632BE59BD9B4E019))
+            limit = (np.minimum(first_picks / np.maximum(sizes, 1), 1) * 2.0**53)[text]
+            chosen = np.flatnonzero((rolled >> np.uint64(11)).astype(np.float64) < limit)
+            ends = np.concatenate([[0], np.cumsum(np.bincount(text[chosen], minlength=n))])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), pa.array(sizes), *digests,
                     pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * _BINS), n, [None, pa.py_buffer(sketch)]).cast(pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * runs * _LEVELS, pa.int32()), lists),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rolled[chosen].view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * _STEPS, pa.int32()), pa.array(steps.ravel())),
                 ],
-                ["doc_id", "size", "digest_a", "digest_b", "sketch", "picks"],
+                ["doc_id", "size", "digest_a", "digest_b", "sketch", "picks", "steps"],
             )
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, size long, digest_a long, digest_b long, sketch binary, picks array<array<long>>"
+        run, "doc_id long, size long, digest_a long, digest_b long, sketch binary, picks array<long>, steps array<int>"
     )
 
 
-def _buckets(sets: DataFrame, runs: int, folder: str) -> DataFrame:
+def _buckets(sets: DataFrame, folder: str) -> DataFrame:
     """bucket, id and the bucket's size: small buckets of any level and what is left on the last."""
     spark, done = sets.sparkSession, []
-    rows = sets.select("id", F.posexplode("picks").alias("turn", "tokens")).where(F.col("turn") % _LEVELS == 0).select(
-        "id", (F.col("turn") / _LEVELS).cast("int").alias("run"), F.explode("tokens").alias("bucket")
-    )
+    rows = sets.select("id", F.explode("picks").alias("bucket"))
     for level in range(1, _LEVELS + 1):
         sizes = rows.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
         path = join_path(folder, f"level-{level}")
         rows.join(sizes, "bucket").write.parquet(path)
         stored = spark.read.parquet(path)
         if level == _LEVELS:
-            return done[0].unionByName(done[1]).unionByName(stored.drop("run"))
-        done.append(stored.where(F.col("members") <= _SMALL_BUCKET).drop("run"))
-        tokens = F.element_at("picks", F.col("run") * _LEVELS + level + 1)
-        rows = stored.where(F.col("members") > _SMALL_BUCKET).join(sets.select("id", "picks"), "id").select(
-            "id", "run", "bucket", F.explode(tokens).alias("token")
-        ).select("id", "run", F.xxhash64("bucket", "token").alias("bucket"))
+            return done[0].unionByName(done[1]).unionByName(stored)
+        done.append(stored.where(F.col("members") <= _SMALL_BUCKET))
+        step = F.element_at("steps", F.pmod("bucket", F.lit(_STEPS)).cast("int") + 1)
+        rows = stored.where(F.col("members") > _SMALL_BUCKET).join(sets.select("id", "steps"), "id").select(
+            "id", F.xxhash64("bucket", step).alias("bucket")
+        )
 
 
 def _sketch_links(least: float):
@@ -183,19 +183,18 @@ def jaccard_join(
     Intermediate tables go under folder.
     """
     spark = documents.sparkSession
-    runs = _runs(threshold, recall)
     path = join_path(folder, "sketches")
-    _sketches(documents, words, runs).write.parquet(path)
+    _sketches(documents, words, _first_picks(threshold, recall)).write.parquet(path)
     sketches = spark.read.parquet(path)
     digest = ["digest_a", "digest_b", "size"]
     classes = sketches.where("size > 0").groupBy(*digest).agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
     path = join_path(folder, "sets")
-    sketches.select("doc_id", "sketch", "picks").join(classes.select(F.col("id").alias("doc_id"), "copies"), "doc_id").dropDuplicates(
+    sketches.select("doc_id", "sketch", "picks", "steps").join(classes.select(F.col("id").alias("doc_id"), "copies"), "doc_id").dropDuplicates(
         ["doc_id"]
     ).withColumnRenamed("doc_id", "id").write.parquet(path)
     sets = spark.read.parquet(path)
 
-    buckets = in_blocks(_buckets(sets, runs, folder), "id", "members", 4 * _BLOCK)
+    buckets = in_blocks(_buckets(sets, folder), "id", "members", 4 * _BLOCK)
     compared = map_groups(
         buckets.join(sets.select("id", "sketch"), "id").select("bucket", "block_a", "block_b", "id", "sketch"),
         ["bucket", "block_a", "block_b"], _sketch_links(threshold - _SLACK), "a long, b long",

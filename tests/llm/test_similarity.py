@@ -55,6 +55,20 @@ def test_jaccard_join_finds_the_links_of_brute_force(make, folder, seed):
     assert all(r.kept == (r.class_id == i) for i, r in got.items())
 
 
+def test_splitting_a_large_group_does_not_multiply_its_rows(spark, make, folder):
+    rng = random.Random(4)
+    # Made-up near copies: one text of 300 words, each time with another word in one place.
+    base = [f"w{i}" for i in range(300)]
+    texts = []
+    for i in range(200):
+        at = rng.randrange(300)
+        texts.append(" ".join([*base[:at], f"other{i}", *base[at + 1 :]]))
+    got = jaccard_join(make(texts), folder).collect()
+    assert {(r.n_links, r.class_id) for r in got} == {(199, 0)}
+    first, *later = [spark.read.parquet(f"{folder}/level-{level}").count() for level in (1, 2, 3)]
+    assert first > 200 and max(later) <= first
+
+
 def test_jaccard_join_of_an_empty_table(make, folder):
     assert jaccard_join(make(["x"]).limit(0), folder).count() == 0
 
